@@ -375,26 +375,31 @@ def request_list_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # Request lists ---------------------------------------------------------------
 
+# Base url of the price API the request lists point at.
 API_BASE_URL = "https://quotes.example.net/market/v2/stock"
+# Parameters of the request-list jobs: history up to a day, a daily load, a minute poll.
+HISTORY_END = "2024-12-24"
+DAILY_LOAD_AS_OF = "2025-01-03 22:15:00"
+POLL_AS_OF = "2025-01-02 09:15:30"
 
 
 def history_requests(
     spark: SparkSession, root: str, base_url: str = API_BASE_URL, interval: str = "D",
-    end: str = "2024-12-24", count_back: int = 365,
+    end: str = HISTORY_END, count_back: int = 365,
 ) -> DataFrame:
     """One history request per ticker of the raw daily table."""
     return requests.history_requests(daily_bars(spark, root), base_url, interval, end, count_back)
 
 
 def daily_requests(
-    spark: SparkSession, root: str, base_url: str = API_BASE_URL, as_of: str = "2025-01-03 22:15:00"
+    spark: SparkSession, root: str, base_url: str = API_BASE_URL, as_of: str = DAILY_LOAD_AS_OF
 ) -> DataFrame:
     """One daily-bar request per listed company for the load at ``as_of``."""
     return requests.daily_requests(_companies(spark, root), base_url, as_of)
 
 
 def intraday_requests(
-    spark: SparkSession, root: str, base_url: str = API_BASE_URL, as_of: str = "2025-01-02 09:15:30"
+    spark: SparkSession, root: str, base_url: str = API_BASE_URL, as_of: str = POLL_AS_OF
 ) -> DataFrame:
     """One minute-bar request per current index member for the poll at ``as_of``."""
     members = directory.index_refresh(read_table(spark, root, "index_snapshots"))

@@ -93,3 +93,16 @@ def run_backfill(
     spark = companies.sparkSession
     load_backfill(spark.read.schema(schemas.BAR_RESPONSE).parquet(tables.landed), tables)
     return storage.read_bar_table(spark, tables.raw)
+
+
+# Reference SQL (DuckDB) for the bars a backfill appends from landed answers.
+BACKFILL_HISTORY_SQL = f"""
+WITH usable AS (
+  SELECT * FROM {payloads.answers_with_data_sql("(SELECT * FROM bar_responses WHERE url LIKE '%countBack=365%')")}
+  WHERE json_extract_string(body, '$.ticker') IS NOT NULL
+), chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) AS rn
+                 FROM usable) WHERE rn = 1
+)
+SELECT ticker, open, high, low, close, volume, date FROM ({payloads.explode_bars_sql("chosen")})
+"""

@@ -42,3 +42,27 @@ def new_daily_bars(bars: DataFrame, clean_table: DataFrame) -> tuple[DataFrame,
     distinct = accepted.drop("transaction_id").distinct()
     fresh = distinct.join(stored_keys(clean_table, distinct), ["ticker", "date"], "left_anti")
     return clean.with_transaction_id(schemas.as_bars(fresh)), rejected
+
+
+def daily_load_sql(clean_sql: str) -> str:
+    """Reference SQL (DuckDB) for the bars a daily load adds, given the clean table's SQL."""
+    daily = "(SELECT * FROM bar_responses WHERE url LIKE '%resolution=D%' AND url LIKE '%countBack=1%')"
+    return f"""
+WITH first AS (
+  SELECT ticker, open, high, low, close, volume, date FROM ({payloads.first_bar_sql(daily)})
+  WHERE ticker IS NOT NULL
+), accepted AS (
+  SELECT DISTINCT * FROM first WHERE ticker IS NOT NULL AND date IS NOT NULL
+)
+SELECT a.*, a.ticker || strftime(a.date, '%Y%m%d') AS transaction_id FROM accepted a
+WHERE NOT EXISTS (SELECT 1 FROM ({clean_sql}) c WHERE c.ticker = a.ticker AND c.date = a.date)
+"""
+
+
+DAILY_LOAD_SQL = daily_load_sql("SELECT ticker, date FROM daily_bars")
+
+UNION_BATCHES_SQL = f"""
+SELECT ticker, open, high, low, close, volume, date, CAST(NULL AS VARCHAR) AS transaction_id FROM daily_bars
+UNION ALL
+SELECT ticker, open, high, low, close, volume, date, transaction_id FROM ({DAILY_LOAD_SQL})
+"""

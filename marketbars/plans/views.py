@@ -74,3 +74,15 @@ def publish_liquidity_views(
         """
     )
     return names
+
+
+# Reference SQL (DuckDB) for the top-liquidity view over the distinct raw daily rows.
+TOP_LIQUIDITY_VIEW_SQL = """
+SELECT year, ticker FROM (
+  SELECT year, ticker,
+         row_number() OVER (PARTITION BY year ORDER BY volume DESC NULLS FIRST, ticker ASC NULLS LAST) AS rn
+  FROM (SELECT CAST(year(date) AS INTEGER) AS year, ticker, sum(volume) AS volume
+        FROM (SELECT DISTINCT ticker, open, high, low, close, volume, date FROM daily_bars)
+        WHERE year(date) >= 2016 GROUP BY 1, 2))
+WHERE rn <= 30
+"""

@@ -197,3 +197,68 @@ FROM b
 WHERE body IS NULL OR kind IS DISTINCT FROM 'OBJECT' OR body_ticker IS NULL
    OR data_kind IS DISTINCT FROM 'ARRAY'
 """
+
+
+def _element_sql(elem: str) -> str:
+    """DuckDB columns of one bar element at JSON path ``elem`` of ``body``."""
+
+    def number(field: str) -> str:
+        return f"TRY_CAST(json_extract(body, '{elem}.{field}') AS DOUBLE)"
+
+    volume = f"TRY_CAST(json_extract_string(body, '{elem}.volume') AS DECIMAL(38,10))"
+    trading = f"json_extract_string(body, '{elem}.tradingDate')"
+    return f"""{number('open')} AS open, {number('high')} AS high, {number('low')} AS low,
+       {number('close')} AS close,
+       CASE WHEN {volume} = floor({volume}) THEN CAST({volume} AS BIGINT) END AS volume,
+       TRY_CAST(replace(trim({trading}), 'Z', '') AS TIMESTAMP) + INTERVAL 7 HOUR AS date"""
+
+
+def answers_with_data_sql(source: str = "bar_responses") -> str:
+    """DuckDB rows of ``source`` whose body is an object with a ``data`` array."""
+    return f"""(SELECT * FROM (
+  SELECT *, CASE WHEN json_valid(body) THEN
+              CASE WHEN json_type(body) = 'OBJECT' THEN json_type(body, '$.data') END END AS data_kind
+  FROM {source})
+  WHERE data_kind = 'ARRAY')"""
+
+
+def explode_bars_sql(source: str = "bar_responses") -> str:
+    """Reference SQL (DuckDB) for ``explode_bars`` over the answers in ``source``."""
+    elem = "$.data[' || pos || ']"
+    return f"""
+SELECT response_id, CAST(pos AS INTEGER) AS position, json_extract_string(body, '$.ticker') AS ticker,
+       {_element_sql(elem)}
+FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS pos
+      FROM {answers_with_data_sql(source)})
+"""
+
+
+def first_bar_sql(source: str = "bar_responses") -> str:
+    """Reference SQL (DuckDB) for ``first_bar`` over the answers in ``source``."""
+    return f"""
+SELECT response_id, json_extract_string(body, '$.ticker') AS ticker, {_element_sql('$.data[0]')}
+FROM {answers_with_data_sql(source)}
+"""
+
+
+EXPLODE_BARS_SQL = explode_bars_sql()
+FIRST_BAR_SQL = first_bar_sql()
+
+LOCALIZE_TIME_SQL = f"""
+SELECT response_id, CAST(pos AS INTEGER) AS position,
+       json_extract_string(body, '$.data[' || pos || '].tradingDate') AS trading_date,
+       TRY_CAST(replace(trim(json_extract_string(body, '$.data[' || pos || '].tradingDate')), 'Z', '') AS TIMESTAMP)
+         + INTERVAL 7 HOUR AS date
+FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS pos
+      FROM {answers_with_data_sql()})
+"""
+
+CSV_BAR_APPEND_SQL = f"""
+WITH backfill AS (SELECT * FROM bar_responses WHERE url LIKE '%countBack=365%'),
+bars AS (
+  SELECT CAST(regexp_extract(b.url, '[?&]to=([0-9]+)', 1) AS BIGINT) AS "end",
+         e.ticker, e.open, e.high, e.low, e.close, e.volume, e.date
+  FROM ({explode_bars_sql("backfill")}) e JOIN backfill b USING (response_id)
+)
+SELECT * FROM bars UNION ALL SELECT * FROM bars
+"""

@@ -104,3 +104,21 @@ def requests_sql(tickers_sql: str, base_url: str, endpoint: str, resolution: str
 SELECT ticker, '{prefix}' || ticker || '&type=stock&to={to}&countBack={count_back}' AS url
 FROM (SELECT DISTINCT ticker FROM ({tickers_sql}) WHERE ticker IS NOT NULL)
 """
+
+
+def history_requests_sql(base_url: str, interval: str, end, count_back: int = 365) -> str:
+    """Reference SQL (DuckDB) for ``history_requests`` over the raw daily table's tickers."""
+    endpoint = INTRADAY_ENDPOINT if str(interval) in INTRADAY_RESOLUTIONS else LONG_TERM_ENDPOINT
+    end_day = _as_datetime(end).replace(hour=0, minute=0, second=0, microsecond=0)
+    return requests_sql("SELECT ticker FROM daily_bars", base_url, endpoint, str(interval),
+                        local_epoch_seconds(end_day), count_back)
+
+
+def daily_requests_sql(companies_sql: str, base_url: str, as_of) -> str:
+    """Reference SQL (DuckDB) for ``daily_requests`` over the companies ``companies_sql`` returns."""
+    return requests_sql(companies_sql, base_url, LONG_TERM_ENDPOINT, "D", local_epoch_seconds(daily_cutoff(as_of)), 1)
+
+
+def intraday_requests_sql(members_sql: str, base_url: str, as_of) -> str:
+    """Reference SQL (DuckDB) for ``intraday_requests`` over the members ``members_sql`` returns."""
+    return requests_sql(members_sql, base_url, INTRADAY_ENDPOINT, "1", local_epoch_seconds(poll_time(as_of)), 1)

@@ -148,3 +148,18 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, required: Ite
         T.StructType([T.StructField(c, T.StringType()) for c in header])
     ).csv(path)
     return schemas.conform(raw, schema)
+
+
+# Reference SQL (DuckDB) for what the file jobs read back.
+BAR_TABLE_APPEND_SQL = """
+SELECT ticker, open, high, low, close, volume, date FROM daily_bars
+UNION ALL
+SELECT ticker, open, high, low, close, volume, date FROM daily_bars
+"""
+
+CLUSTER_BAR_TABLE_SQL = """
+SELECT *, CAST(year(date) AS INTEGER) AS year
+FROM (SELECT DISTINCT ticker, open, high, low, close, volume, date FROM daily_bars)
+"""
+
+REQUEST_LIST_SCAN_SQL = "SELECT DISTINCT ticker, url FROM bar_responses"

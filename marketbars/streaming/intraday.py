@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars import schemas
 from marketbars.operators.resample import ohlcv_aggregates, resample_bars
-from marketbars.sources import payloads
+from marketbars.sources import directory, payloads
 from marketbars.streaming.sources import event_time, wall_clock
 
 BAR_COLUMNS = list(schemas.BAR_COLUMNS)
@@ -142,3 +142,17 @@ def _delay_seconds(delay: str) -> int:
     amount, unit = delay.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
     return int(amount) * scale[unit.rstrip("s")]
+
+
+# Reference SQL (DuckDB) for the final contents of each stream's sink.
+INTRADAY_STREAM_SQL = f"""
+WITH minute AS (
+  SELECT * FROM {payloads.answers_with_data_sql("(SELECT * FROM bar_responses WHERE url LIKE '%resolution=1&%')")}
+)
+SELECT ticker, open, high, low, close, volume, date FROM ({payloads.first_bar_sql("minute")})
+WHERE ticker IN (SELECT ticker FROM ({directory.INDEX_REFRESH_SQL}))
+"""
+
+INTRADAY_DEDUP_STREAM_SQL = """
+SELECT DISTINCT ticker, open, high, low, close, volume, date FROM intraday_bars WHERE date IS NOT NULL
+"""

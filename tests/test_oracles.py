@@ -6,7 +6,9 @@ import pytest
 
 from marketbars import catalog
 from marketbars.operators import clean, liquidity, resample, series, stats
-from marketbars.sources import directory, payloads
+from marketbars.plans import backfill, daily, views
+from marketbars.sources import directory, payloads, requests, storage
+from marketbars.streaming import intraday
 from tests.support import assert_same_rows, duckdb_result
 
 ORACLES = {
@@ -56,6 +58,38 @@ ORACLES = {
     "clean_history_rows": (catalog.clean_history_rows, clean.CLEAN_HISTORY_SQL),
     "clean_history_conflicts": (catalog.clean_history_conflicts, clean.CLEAN_HISTORY_CONFLICTS_SQL),
     "load_with_rejects_rows": (catalog.rejected_rows, clean.LOAD_WITH_REJECTS_SQL),
+    "clean_history": (catalog.clean_history, clean.CLEAN_HISTORY_SQL),
+    "load_with_rejects": (catalog.load_with_rejects, clean.LOAD_WITH_REJECTS_SQL),
+    "cluster_bar_table": (catalog.cluster_bar_table, storage.CLUSTER_BAR_TABLE_SQL),
+    "bar_table_append": (catalog.bar_table_append, storage.BAR_TABLE_APPEND_SQL),
+    "csv_bar_append": (catalog.csv_bar_append, payloads.CSV_BAR_APPEND_SQL),
+    "directory_refresh": (catalog.directory_refresh, directory.DIRECTORY_REFRESH_SQL),
+    "csv_snapshot_overwrite": (catalog.csv_snapshot_overwrite, directory.DIRECTORY_REFRESH_SQL),
+    "index_refresh": (catalog.index_refresh, directory.INDEX_REFRESH_SQL),
+    "request_list_scan": (catalog.request_list_scan, storage.REQUEST_LIST_SCAN_SQL),
+    "history_requests": (
+        catalog.history_requests,
+        requests.history_requests_sql(catalog.API_BASE_URL, "D", catalog.HISTORY_END),
+    ),
+    "daily_requests": (
+        catalog.daily_requests,
+        requests.daily_requests_sql(directory.DIRECTORY_REFRESH_SQL, catalog.API_BASE_URL, catalog.DAILY_LOAD_AS_OF),
+    ),
+    "intraday_requests": (
+        catalog.intraday_requests,
+        requests.intraday_requests_sql(directory.INDEX_REFRESH_SQL, catalog.API_BASE_URL, catalog.POLL_AS_OF),
+    ),
+    "backfill_history": (catalog.backfill_history, backfill.BACKFILL_HISTORY_SQL),
+    "daily_load": (catalog.daily_load, daily.DAILY_LOAD_SQL),
+    "daily_load_rows": (catalog.daily_load_rows, daily.DAILY_LOAD_SQL),
+    "union_batches": (catalog.union_batches, daily.UNION_BATCHES_SQL),
+    "explode_bars": (catalog.explode_bars, payloads.EXPLODE_BARS_SQL),
+    "first_bar": (catalog.first_bar, payloads.FIRST_BAR_SQL),
+    "localize_time": (catalog.localize_time, payloads.LOCALIZE_TIME_SQL),
+    "intraday_stream": (catalog.intraday_stream, intraday.INTRADAY_STREAM_SQL),
+    "intraday_dedup_stream": (catalog.intraday_dedup_stream, intraday.INTRADAY_DEDUP_STREAM_SQL),
+    "intraday_stream_bars_5m": (catalog.intraday_stream_bars_5m, resample.RESAMPLE_INTRADAY_5M_SQL),
+    "publish_liquidity_views": (catalog.publish_liquidity_views, views.TOP_LIQUIDITY_VIEW_SQL),
 }
 
 
