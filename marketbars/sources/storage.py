@@ -26,6 +26,9 @@ _CSV_WRITE = {
     "encoding": "UTF-8",
 }
 _CSV_READ = {
+    # An unquoted empty field is null and a quoted "" is empty text: the null
+    # marker must differ from the empty string for the two to stay apart.
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
