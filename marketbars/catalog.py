@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars import schemas
-from marketbars.operators import clean, liquidity, resample, series, stats
+from marketbars.operators import clean, layout, liquidity, resample, series, stats
 from marketbars.plans import backfill, history, views
 from marketbars.plans import daily as daily_plan
 from marketbars.session import work_dir
@@ -139,29 +139,34 @@ def recent_bars(spark: SparkSession, root: str) -> DataFrame:
 # Series --------------------------------------------------------------------
 
 
+def _series_chunks(spark: SparkSession, root: str) -> int | None:
+    """Chunk size for series windows: set only when some ticker's series is too long for one task."""
+    return layout.chunk_rows_for(daily_bars(spark, root))
+
+
 def moving_average_30(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-bar moving average of close for every clean bar."""
-    return series.moving_average(_clean(spark, root), 30)
+    return series.moving_average(_clean(spark, root), 30, _series_chunks(spark, root))
 
 
 def sma_crossover(spark: SparkSession, root: str) -> DataFrame:
     """43- and 130-bar moving averages and the crossover flag for every clean bar."""
-    return series.sma_crossover(_clean(spark, root))
+    return series.sma_crossover(_clean(spark, root), chunk_rows=_series_chunks(spark, root))
 
 
 def sma_crossover_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's 15 latest crossover rows."""
-    return series.sma_crossover_latest(_clean(spark, root))
+    return series.sma_crossover_latest(_clean(spark, root), chunk_rows=_series_chunks(spark, root))
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     """Previous close, log return and percent change for every clean bar."""
-    return series.daily_returns(_clean(spark, root))
+    return series.daily_returns(_clean(spark, root), _series_chunks(spark, root))
 
 
 def month_major_lag(spark: SparkSession, root: str) -> DataFrame:
     """Previous close in month-major order, as the legacy report lists it."""
-    return series.month_major_lag(_clean(spark, root))
+    return series.month_major_lag(_clean(spark, root), _series_chunks(spark, root))
 
 
 def session_filter(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Per-ticker time-series analyses: moving averages, crossovers, returns, lags.
 
-Each is a window partitioned by ticker and ordered by date with a frame
-counted in rows.  Windows that share the partitioning and order are planned
-as one sort and one window operator, so all frames of a query cost one
-shuffle by ticker.  A ticker's daily history grows by one row per trading
-day, which bounds each window partition; the window operator spills a
-partition that outgrows memory instead of failing.
+Each is a window over one ticker's bars in a total order (date, nulls last,
+then the values) with a frame counted in rows.  Windows that share the
+partitioning and order are planned as one sort and one window operator, so
+all frames of a query cost one shuffle.  With ``chunk_rows`` set, a ticker's
+series is windowed in chunks of that many rows plus the look-back the
+frames need (see ``layout``), so a ticker holding a large share of all rows
+is spread over many tasks; the results are the same.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions import percent_text, round2, safe_ratio
+from marketbars.operators.layout import HALO, series_layout
 
 # Sort keys that make the order of distinct bars total within a ticker.
 _SERIES_KEYS = ["date", "close", "volume", "open", "high", "low"]
@@ -23,52 +25,55 @@ def _series_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in _SERIES_KEYS]
 
 
-def _series_window():
-    return Window.partitionBy("ticker").orderBy(*_series_order())
-
-
-def moving_average(bars: DataFrame, n: int = 30) -> DataFrame:
+def moving_average(bars: DataFrame, n: int = 30, chunk_rows: int | None = None) -> DataFrame:
     """Mean close of each bar and up to ``n - 1`` bars before it, unrounded.
 
     Frames count rows, not days; early rows average what exists.
     """
-    frame = _series_window().rowsBetween(1 - n, 0)
-    return bars.select("ticker", "date", F.avg("close").over(frame).alias(f"sma_{n}"))
+    layout = series_layout(bars, _series_order(), n - 1, chunk_rows)
+    frame = layout.window().rowsBetween(1 - n, 0)
+    out = layout.rows.select("ticker", "date", HALO, F.avg("close").over(frame).alias(f"sma_{n}"))
+    return layout.finish(out)
 
 
-def _crossover(bars: DataFrame, fast: int, slow: int) -> DataFrame:
-    w = _series_window()
+def _crossover(bars: DataFrame, fast: int, slow: int, chunk_rows: int | None) -> DataFrame:
+    layout = series_layout(bars, _series_order(), max(fast, slow) - 1, chunk_rows)
+    w = layout.window()
     fast_col, slow_col = f"sma_{fast}_days", f"sma_{slow}_days"
-    return (
-        bars.select(
-            "ticker",
-            "close",
-            "date",
-            *_SERIES_KEYS[2:],
-            F.avg("close").over(w.rowsBetween(1 - fast, 0)).alias(fast_col),
-            F.avg("close").over(w.rowsBetween(1 - slow, 0)).alias(slow_col),
-        )
-        .withColumn("position", F.when(F.col(fast_col) > F.col(slow_col), 1).otherwise(0).cast("int"))
+    out = layout.rows.select(
+        "ticker",
+        "close",
+        "date",
+        *_SERIES_KEYS[2:],
+        HALO,
+        F.avg("close").over(w.rowsBetween(1 - fast, 0)).alias(fast_col),
+        F.avg("close").over(w.rowsBetween(1 - slow, 0)).alias(slow_col),
+    )
+    return layout.finish(out).withColumn(
+        "position", F.when(F.col(fast_col) > F.col(slow_col), 1).otherwise(0).cast("int")
     )
 
 
-def sma_crossover(bars: DataFrame, fast: int = 43, slow: int = 130) -> DataFrame:
+def sma_crossover(bars: DataFrame, fast: int = 43, slow: int = 130, chunk_rows: int | None = None) -> DataFrame:
     """Fast and slow moving averages of close and a position flag for every bar.
 
     ``position`` is 1 when the fast mean is strictly above the slow one, else
     0 (also while either is null).
     """
-    out = _crossover(bars, fast, slow)
+    out = _crossover(bars, fast, slow, chunk_rows)
     return out.select("ticker", "close", "date", f"sma_{fast}_days", f"sma_{slow}_days", "position")
 
 
-def sma_crossover_latest(bars: DataFrame, fast: int = 43, slow: int = 130, n: int = 15) -> DataFrame:
+def sma_crossover_latest(
+    bars: DataFrame, fast: int = 43, slow: int = 130, n: int = 15, chunk_rows: int | None = None
+) -> DataFrame:
     """Each ticker's ``n`` latest rows of ``sma_crossover``.
 
     The averages are computed over the whole history first, so kept rows use
-    all earlier bars.
+    all earlier bars.  The newest-``n`` filter runs as a per-ticker limit
+    before and after the shuffle.
     """
-    out = _crossover(bars, fast, slow)
+    out = _crossover(bars, fast, slow, chunk_rows)
     newest_first = Window.partitionBy("ticker").orderBy(*[F.col(c).desc_nulls_first() for c in _SERIES_KEYS])
     return (
         out.withColumn("_rn", F.row_number().over(newest_first))
@@ -77,26 +82,26 @@ def sma_crossover_latest(bars: DataFrame, fast: int = 43, slow: int = 130, n: in
     )
 
 
-def daily_returns(bars: DataFrame) -> DataFrame:
+def daily_returns(bars: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Per bar: previous close, base-10 log return and percent change as text.
 
     The ratio is undefined when either close is null, the previous close is
     0 or the ratio is not positive; the log return is then null and the text
     a bare ``%``.
     """
-    prev = F.lag("close").over(_series_window())
+    layout = series_layout(bars, _series_order(), 1, chunk_rows)
+    prev = F.lag("close").over(layout.window())
+    lagged = layout.finish(layout.rows.select("ticker", "date", "close", HALO, prev.alias("previous_close")))
     ratio = safe_ratio(F.col("close"), F.col("previous_close"))
-    defined = F.when(ratio > 0, ratio)
     return (
-        bars.select("ticker", "date", "close", prev.alias("previous_close"))
-        .withColumn("_r", defined)
+        lagged.withColumn("_r", F.when(ratio > 0, ratio))
         .withColumn("log_returns", round2(F.log10("_r")))
         .withColumn("percentage_diff", percent_text((F.col("_r") - 1) * 100))
         .drop("_r")
     )
 
 
-def month_major_lag(bars: DataFrame) -> DataFrame:
+def month_major_lag(bars: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Previous close when bars are ordered by month first and year second.
 
     This keeps the legacy report's odd order (all Januaries, then all
@@ -104,14 +109,16 @@ def month_major_lag(bars: DataFrame) -> DataFrame:
     is deterministic.
     """
     order = [F.month("date").asc_nulls_last(), F.year("date").asc_nulls_last()] + _series_order()
-    w = Window.partitionBy("ticker").orderBy(*order)
-    return bars.select(
+    layout = series_layout(bars, order, 1, chunk_rows)
+    out = layout.rows.select(
         "ticker",
         "close",
         F.month("date").alias("month"),
         F.year("date").alias("year"),
-        F.lag("close").over(w).alias("lag"),
+        HALO,
+        F.lag("close").over(layout.window()).alias("lag"),
     )
+    return layout.finish(out)
 
 
 def session_filter(bars: DataFrame) -> DataFrame:

@@ -259,3 +259,21 @@ def test_fetch_stops_after_max_attempts(spark):
     ).collect()
     assert [r.attempt for r in landed] == [1, 2, 3]
     assert all(r.body is None for r in landed)
+
+
+@pytest.mark.parametrize("chunk_rows", [7, 40])
+def test_chunked_series_equal_per_ticker_windows(spark, chunk_rows):
+    from tests.conftest import data_dir
+    from tests.support import assert_same_rows
+
+    raw = spark.read.parquet(f"{data_dir('odd')}/daily_bars.parquet")
+    bars = clean.dedup_bars(raw).filter(F.col("ticker").isin("AGG", "FJY", "GNP") | F.col("ticker").isNull())
+    pairs = [
+        (series.moving_average(bars, 5), series.moving_average(bars, 5, chunk_rows)),
+        (series.sma_crossover(bars, 3, 6), series.sma_crossover(bars, 3, 6, chunk_rows)),
+        (series.sma_crossover_latest(bars, 3, 6), series.sma_crossover_latest(bars, 3, 6, chunk_rows=chunk_rows)),
+        (series.daily_returns(bars), series.daily_returns(bars, chunk_rows)),
+        (series.month_major_lag(bars), series.month_major_lag(bars, chunk_rows)),
+    ]
+    for direct, chunked in pairs:
+        assert_same_rows(chunked.toPandas(), direct.toPandas())
