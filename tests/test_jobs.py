@@ -157,3 +157,49 @@ def test_year_bound_reaches_the_scan(spark):
     df = catalog.top_liquidity(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(date,2016-01-01T00:00)" in plan
+
+
+class _HistoryTransport:
+    """Answers made up for the test: AAA has two bars, BBB is rate limited once, CCC times out."""
+
+    def __call__(self, request, attempt):
+        ticker = request["ticker"]
+        if ticker == "AAA":
+            bars = ",".join(
+                f'{{"open":{p},"high":{p},"low":{p},"close":{p},"volume":{p}00,"tradingDate":"2024-12-2{d}T00:00:00.000Z"}}'
+                for d, p in ((2, 10), (3, 11))
+            )
+            return 200, f'{{"ticker":"AAA","data":[{bars}]}}', None
+        if ticker == "BBB":
+            return (429, None, "HTTP 429") if attempt == 1 else (200, '{"ticker":"BBB","data":[]}', None)
+        return None, None, "ConnectTimeoutError"
+
+
+def test_backfill_end_to_end_and_rerun(spark, scratch):
+    from marketbars.plans import backfill
+
+    companies = spark.createDataFrame([("AAA", "A"), ("BBB", "B"), ("CCC", "C")], schemas.COMPANY)
+    tables = backfill.BackfillTables(f"{scratch}/landed", f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/ledger")
+    raw = backfill.run_backfill(companies, "https://example.invalid/api", "2024-12-24", tables,
+                                transport=_HistoryTransport(), rate=0)
+    rows = sorted((r.ticker, r.close, r.date) for r in raw.collect())
+    assert rows == [("AAA", 10.0, dt.datetime(2024, 12, 22, 7)), ("AAA", 11.0, dt.datetime(2024, 12, 23, 7))]
+    landed = spark.read.parquet(tables.landed)
+    assert landed.count() == 4
+    quarantined = spark.read.parquet(tables.quarantine).collect()
+    assert [(r.ticker, r.reason) for r in quarantined] == [("CCC", "fetch_failed")]
+    backfill.load_backfill(landed, tables)
+    assert storage.read_bar_table(spark, tables.raw).count() == 2
+
+
+def test_bars_stream_restart_repeats_nothing(spark, scratch):
+    bars = read_table(spark, data_dir("sf0.001"), "intraday_bars")
+    landing = f"{scratch}/bars"
+    _write(bars, landing)
+    sink, cp = f"{scratch}/out", f"{scratch}/cp"
+    counts = []
+    for _ in range(2):
+        q = intraday.stream_bars(read_stream(spark, landing, schemas.BAR), sink, cp, trigger={"availableNow": True})
+        q.awaitTermination()
+        counts.append(spark.read.schema(schemas.BAR).parquet(sink).count())
+    assert counts[0] == counts[1] > 0
