@@ -33,9 +33,16 @@ def localize_utc_text(text: Column, offset_hours: int = MARKET_UTC_OFFSET_HOURS)
 
     Any fraction of a second is accepted; text that is not a timestamp gives
     null.  The trailing ``Z`` marks UTC, so the parsed wall clock is UTC and
-    the market offset is added to it.
+    the market offset is added to it.  Text with an explicit offset such as
+    ``+07:00`` is first moved to UTC; both paths are independent of the
+    session time zone.
     """
-    parsed = F.trim(text).try_cast("timestamp_ntz")
+    clean = F.trim(text)
+    utc_wall = clean.try_cast("timestamp_ntz")
+    has_offset = clean.rlike(r"[+-]\d{2}:?\d{2}$")
+    instant_micros = F.unix_micros(clean.try_cast("timestamp"))
+    from_offset = F.timestamp_add("MICROSECOND", instant_micros, F.expr(_UNIX_EPOCH))
+    parsed = F.when(has_offset, from_offset).otherwise(utc_wall)
     return parsed + F.make_dt_interval(F.lit(0), F.lit(offset_hours))
 
 

@@ -178,6 +178,23 @@ def test_explode_bars(answers):
     assert rows[1].volume is None and rows[1].date is None
 
 
+def test_trading_time_formats(spark):
+    from marketbars.functions import localize_utc_text
+
+    texts = [
+        ("2024-12-31T18:30:00.000Z", dt.datetime(2025, 1, 1, 1, 30)),
+        ("2024-12-31T18:30:00Z", dt.datetime(2025, 1, 1, 1, 30)),
+        ("2024-12-31T18:30:00.123456Z", dt.datetime(2025, 1, 1, 1, 30, 0, 123456)),
+        ("2024-12-31T18:30:00.5Z", dt.datetime(2025, 1, 1, 1, 30, 0, 500000)),
+        ("2025-01-01T01:30:00+07:00", dt.datetime(2025, 1, 1, 1, 30)),
+        ("N/A", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
+    got = [r[0] for r in df.select(localize_utc_text(F.col("t"))).collect()]
+    assert got == [want for _, want in texts]
+
+
 def test_first_bar_placeholder(answers):
     rows = {r.response_id: r for r in payloads.first_bar(answers).collect()}
     assert set(rows) == {0, 1}
