@@ -23,11 +23,19 @@ def ohlcv_aggregates() -> list:
 
     Open is the earliest bar's (ties: smallest volume, then smallest open),
     close the latest bar's (ties: largest volume, then largest close), so an
-    in-progress revision of a minute loses to its completed version.  High
-    and low are the extremes of non-null values, volume the exact total.
+    in-progress revision of a minute loses to its completed version.  A null
+    volume or price never wins a tie.  High and low are the extremes of
+    non-null values, volume the exact total.
     """
+    earliest = F.struct(
+        "date",
+        F.col("volume").isNull().alias("no_volume"),
+        "volume",
+        F.col("open").isNull().alias("no_open"),
+        "open",
+    )
     return [
-        F.min_by("open", F.struct("date", "volume", "open")).alias("open"),
+        F.min_by("open", earliest).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", F.struct("date", "volume", "close")).alias("close"),
@@ -59,7 +67,7 @@ def resample_sql(table: str, bucket_expr: str) -> str:
     """Reference SQL (DuckDB) for ``resample_bars`` with a bucket expression over ``date``."""
     return f"""
 SELECT ticker,
-       first(open ORDER BY date ASC, volume ASC NULLS FIRST, open ASC NULLS FIRST) AS open,
+       first(open ORDER BY date ASC, volume ASC NULLS LAST, open ASC NULLS LAST) AS open,
        max(high) AS high, min(low) AS low,
        first(close ORDER BY date DESC, volume DESC NULLS LAST, close DESC NULLS LAST) AS close,
        CAST(sum(volume) AS BIGINT) AS volume,
