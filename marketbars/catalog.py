@@ -187,6 +187,16 @@ def resample_intraday_15m(spark: SparkSession, root: str) -> DataFrame:
     return resample.resample_bars(intraday_bars(spark, root), "15m")
 
 
+def resample_intraday_10m(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-minute bars from minute bars."""
+    return resample.resample_bars(intraday_bars(spark, root), "10m")
+
+
+def resample_intraday_30m(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-minute bars from minute bars."""
+    return resample.resample_bars(intraday_bars(spark, root), "30m")
+
+
 def resample_intraday_60m(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bars from minute bars."""
     return resample.resample_bars(intraday_bars(spark, root), "60m")
@@ -268,6 +278,11 @@ def quarantine_payloads(spark: SparkSession, root: str) -> DataFrame:
     return payloads.quarantine_payloads(_responses(spark, root))
 
 
+def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How each landed request went: attempts, rate limits, last status, loaded, reason."""
+    return payloads.request_outcomes(_responses(spark, root))
+
+
 def localize_time(spark: SparkSession, root: str) -> DataFrame:
     """Every bar's UTC trading time text and its local wall-clock time."""
     return payloads.localize_time(_responses(spark, root))

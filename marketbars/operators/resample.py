@@ -80,6 +80,8 @@ GROUP BY ticker, bucket
 
 RESAMPLE_INTRADAY_5M_SQL = resample_sql("intraday_bars", "time_bucket(INTERVAL 5 MINUTE, date)")
 RESAMPLE_INTRADAY_15M_SQL = resample_sql("intraday_bars", "time_bucket(INTERVAL 15 MINUTE, date)")
+RESAMPLE_INTRADAY_10M_SQL = resample_sql("intraday_bars", "time_bucket(INTERVAL 10 MINUTE, date)")
+RESAMPLE_INTRADAY_30M_SQL = resample_sql("intraday_bars", "time_bucket(INTERVAL 30 MINUTE, date)")
 RESAMPLE_INTRADAY_60M_SQL = resample_sql("intraday_bars", "date_trunc('hour', date)")
 RESAMPLE_INTRADAY_DAILY_SQL = resample_sql("intraday_bars", "date_trunc('day', date)")
 RESAMPLE_WEEKLY_SQL = resample_sql("daily_bars", "date_trunc('week', date)")

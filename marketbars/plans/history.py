@@ -32,19 +32,21 @@ class CleanHistoryOutputs:
 
 
 def rebuild_clean_history(raw: DataFrame, fixes: DataFrame, out: str) -> CleanHistoryOutputs:
-    """Rebuild the clean daily table from ``raw`` and ``fixes`` under folder ``out``.
+    """Rebuild the clean daily table from ``raw`` and ``fixes`` under the new folder ``out``.
 
-    Writes ``table`` (the clean bars by year), ``rejected_fixes`` (fixes that
+    Nothing existing is replaced: each rebuild goes to a folder of its own,
+    and readers switch to it once it is complete.  Writes ``table`` (the
+    clean bars by year), ``rejected_fixes`` (fixes that
     overlap another fix of their ticker and were not applied) and
     ``conflicts`` (keys still holding several rows, read from the written
     table so the report describes exactly what was stored).
     """
     spark = raw.sparkSession
     outputs = CleanHistoryOutputs(f"{out}/table", f"{out}/rejected_fixes", f"{out}/conflicts")
-    clean.rejected_fixes(fixes).write.mode("overwrite").parquet(outputs.rejected_fixes)
+    clean.rejected_fixes(fixes).write.mode("errorifexists").parquet(outputs.rejected_fixes)
     storage.write_clustered(clean.clean_bars(raw, fixes), outputs.table)
     table = storage.read_clustered(spark, outputs.table, CLEAN_TABLE_SCHEMA)
-    clean.duplicate_keys(table).write.mode("overwrite").parquet(outputs.conflicts)
+    clean.duplicate_keys(table).write.mode("errorifexists").parquet(outputs.conflicts)
     return outputs
 
 

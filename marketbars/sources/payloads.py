@@ -101,8 +101,16 @@ def quarantine_payloads(responses: DataFrame) -> DataFrame:
     ``fetch_failed`` (no body), ``malformed_json`` (not a JSON object) or
     ``missing_field`` (no ticker or no ``data`` array).  Status is ignored.
     """
-    parsed = parse_price_answers(responses)
-    reason = (
+    return (
+        parse_price_answers(responses)
+        .withColumn("reason", _failure_reason())
+        .filter(F.col("reason").isNotNull())
+        .select("response_id", "ticker", "url", "reason")
+    )
+
+
+def _failure_reason() -> Column:
+    return (
         F.when(F.col("body").isNull(), F.lit("fetch_failed"))
         .when(~F.col("is_object"), F.lit("malformed_json"))
         .when(
@@ -110,11 +118,28 @@ def quarantine_payloads(responses: DataFrame) -> DataFrame:
             F.lit("missing_field"),
         )
     )
-    return (
-        parsed.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("response_id", "ticker", "url", "reason")
+
+
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """One row per request (ticker, url): how its fetch went.
+
+    ``attempts`` and ``rate_limited`` (HTTP 429) count its landed attempts;
+    ``last_status`` is the status of the attempt that landed last (ties:
+    larger id); ``loaded`` tells whether any attempt gave a usable answer,
+    and ``reason`` is the latest attempt's failure reason when none did.
+    This is the load log of the fetch, as a table: one grouped aggregation
+    that combines map-side.
+    """
+    latest = F.struct("fetched_at", "response_id")
+    parsed = parse_price_answers(responses).withColumn("_reason", _failure_reason())
+    outcomes = parsed.groupBy("ticker", "url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("status") == 429, F.lit(1))).alias("rate_limited"),
+        F.max_by("status", latest).alias("last_status"),
+        F.max(F.col("_reason").isNull()).alias("loaded"),
+        F.max_by("_reason", latest).alias("_last_reason"),
     )
+    return outcomes.withColumn("reason", F.when(~F.col("loaded"), F.col("_last_reason"))).drop("_last_reason")
 
 
 def localize_time(responses: DataFrame) -> DataFrame:
@@ -198,6 +223,21 @@ WHERE body IS NULL OR kind IS DISTINCT FROM 'OBJECT' OR body_ticker IS NULL
    OR data_kind IS DISTINCT FROM 'ARRAY'
 """
 
+REQUEST_OUTCOMES_SQL = f"""
+WITH reasons AS (
+  SELECT r.*, q.reason FROM bar_responses r
+  LEFT JOIN ({QUARANTINE_PAYLOADS_SQL}) q USING (response_id)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, url ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM reasons
+)
+SELECT ticker, url, count(*) AS attempts, count(*) FILTER (WHERE status = 429) AS rate_limited,
+       max(CASE WHEN rn = 1 THEN status END) AS last_status,
+       bool_or(reason IS NULL) AS loaded,
+       CASE WHEN NOT bool_or(reason IS NULL) THEN max(CASE WHEN rn = 1 THEN reason END) END AS reason
+FROM ranked GROUP BY ticker, url
+"""
+
 
 def _element_sql(elem: str) -> str:
     """DuckDB columns of one bar element at JSON path ``elem`` of ``body``."""

@@ -65,7 +65,7 @@ def read_bar_table(spark: SparkSession, path: str, schema: T.StructType = schema
     return spark.read.schema(schema).parquet(path)
 
 
-def write_clustered(bars: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clustered(bars: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write bars partitioned by year and clustered by ticker and date.
 
     Rows are range-partitioned on (year, ticker, date) before the write, so

@@ -90,6 +90,9 @@ ORACLES = {
     "intraday_dedup_stream": (catalog.intraday_dedup_stream, intraday.INTRADAY_DEDUP_STREAM_SQL),
     "intraday_stream_bars_5m": (catalog.intraday_stream_bars_5m, resample.RESAMPLE_INTRADAY_5M_SQL),
     "publish_liquidity_views": (catalog.publish_liquidity_views, views.TOP_LIQUIDITY_VIEW_SQL),
+    "request_outcomes": (catalog.request_outcomes, payloads.REQUEST_OUTCOMES_SQL),
+    "resample_intraday_10m": (catalog.resample_intraday_10m, resample.RESAMPLE_INTRADAY_10M_SQL),
+    "resample_intraday_30m": (catalog.resample_intraday_30m, resample.RESAMPLE_INTRADAY_30M_SQL),
 }
 
 
