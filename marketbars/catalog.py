@@ -504,5 +504,5 @@ def publish_liquidity_views(spark: SparkSession, root: str) -> DataFrame:
     """Save the clean table and publish the three liquidity views over it; return the top-30 view."""
     path = f"{work_dir(spark, 'publish_liquidity_views')}/clean"
     _clean(spark, root).write.parquet(path)
-    names = views.publish_liquidity_views(spark, path)
+    names = views.publish_liquidity_views(spark, path, prefix="marketbars_")
     return spark.table(names.top_liquidity)

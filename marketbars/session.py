@@ -15,15 +15,28 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a cluster run of these jobs is tuned for; see the README.
+# Runtime SQL settings the jobs are tuned for on a large cluster: adaptive
+# execution re-plans joins from measured sizes, merges small shuffle
+# partitions and splits skewed ones; 256 MB input splits and 256 MB shuffle
+# targets keep task counts moderate at many terabytes.  Results never depend
+# on them (all time arithmetic is zone-free), only speed does.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
+    """Apply ``RECOMMENDED_CONF`` (and ``overrides``) to a session's runtime settings."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
