@@ -14,17 +14,23 @@ with a null body.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marketbars.functions.timecols import MARKET_UTC_OFFSET_HOURS
 
+# This module's functions run on the executors.  Shipping them by value means
+# Python workers need only pandas and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A transport answers one attempt of one request: (status, body, error).
 Answer = tuple[int | None, str | None, str | None]
 Transport = Callable[[dict, int], Answer]
