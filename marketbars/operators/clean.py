@@ -85,6 +85,17 @@ def _in_fix_range(bars: DataFrame, fix: DataFrame):
     )
 
 
+def bars_between(bars: DataFrame, ticker: str, start, end) -> DataFrame:
+    """One ticker's bars with start <= date <= end, bounds inclusive timestamps.
+
+    A bare date as ``end`` means its midnight, so a 07:00 bar on that day is
+    outside.  Both bounds reach the Parquet scan.
+    """
+    lo = F.lit(start).cast("timestamp_ntz")
+    hi = F.lit(end).cast("timestamp_ntz")
+    return bars.filter((F.col("ticker") == ticker) & (F.col("date") >= lo) & (F.col("date") <= hi))
+
+
 def ticker_range(bars: DataFrame, fixes: DataFrame) -> DataFrame:
     """The bars each fix covers: its ticker with start_date <= date <= end_date.
 

@@ -25,12 +25,19 @@ def _series_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in _SERIES_KEYS]
 
 
-def moving_average(bars: DataFrame, n: int = 30, chunk_rows: int | None = None) -> DataFrame:
+def _for_ticker(bars: DataFrame, ticker: str | None) -> DataFrame:
+    """``bars`` of one ticker when given; the filter reaches the scan, below the window."""
+    return bars if ticker is None else bars.filter(F.col("ticker") == ticker)
+
+
+def moving_average(
+    bars: DataFrame, n: int = 30, chunk_rows: int | None = None, ticker: str | None = None
+) -> DataFrame:
     """Mean close of each bar and up to ``n - 1`` bars before it, unrounded.
 
     Frames count rows, not days; early rows average what exists.
     """
-    layout = series_layout(bars, _series_order(), n - 1, chunk_rows)
+    layout = series_layout(_for_ticker(bars, ticker), _series_order(), n - 1, chunk_rows)
     frame = layout.window().rowsBetween(1 - n, 0)
     out = layout.rows.select("ticker", "date", HALO, F.avg("close").over(frame).alias(f"sma_{n}"))
     return layout.finish(out)
@@ -54,18 +61,25 @@ def _crossover(bars: DataFrame, fast: int, slow: int, chunk_rows: int | None) ->
     )
 
 
-def sma_crossover(bars: DataFrame, fast: int = 43, slow: int = 130, chunk_rows: int | None = None) -> DataFrame:
+def sma_crossover(
+    bars: DataFrame, fast: int = 43, slow: int = 130, chunk_rows: int | None = None, ticker: str | None = None
+) -> DataFrame:
     """Fast and slow moving averages of close and a position flag for every bar.
 
     ``position`` is 1 when the fast mean is strictly above the slow one, else
     0 (also while either is null).
     """
-    out = _crossover(bars, fast, slow, chunk_rows)
+    out = _crossover(_for_ticker(bars, ticker), fast, slow, chunk_rows)
     return out.select("ticker", "close", "date", f"sma_{fast}_days", f"sma_{slow}_days", "position")
 
 
 def sma_crossover_latest(
-    bars: DataFrame, fast: int = 43, slow: int = 130, n: int = 15, chunk_rows: int | None = None
+    bars: DataFrame,
+    fast: int = 43,
+    slow: int = 130,
+    n: int = 15,
+    chunk_rows: int | None = None,
+    ticker: str | None = None,
 ) -> DataFrame:
     """Each ticker's ``n`` latest rows of ``sma_crossover``.
 
@@ -73,7 +87,7 @@ def sma_crossover_latest(
     all earlier bars.  The newest-``n`` filter runs as a per-ticker limit
     before and after the shuffle.
     """
-    out = _crossover(bars, fast, slow, chunk_rows)
+    out = _crossover(_for_ticker(bars, ticker), fast, slow, chunk_rows)
     newest_first = Window.partitionBy("ticker").orderBy(*[F.col(c).desc_nulls_first() for c in _SERIES_KEYS])
     return (
         out.withColumn("_rn", F.row_number().over(newest_first))
@@ -82,26 +96,28 @@ def sma_crossover_latest(
     )
 
 
-def daily_returns(bars: DataFrame, chunk_rows: int | None = None) -> DataFrame:
-    """Per bar: previous close, base-10 log return and percent change as text.
+def daily_returns(
+    bars: DataFrame, chunk_rows: int | None = None, ticker: str | None = None, log_base: float = 10
+) -> DataFrame:
+    """Per bar: previous close, log return (base 10 by default) and percent change as text.
 
     The ratio is undefined when either close is null, the previous close is
     0 or the ratio is not positive; the log return is then null and the text
     a bare ``%``.
     """
-    layout = series_layout(bars, _series_order(), 1, chunk_rows)
+    layout = series_layout(_for_ticker(bars, ticker), _series_order(), 1, chunk_rows)
     prev = F.lag("close").over(layout.window())
     lagged = layout.finish(layout.rows.select("ticker", "date", "close", HALO, prev.alias("previous_close")))
     ratio = safe_ratio(F.col("close"), F.col("previous_close"))
     return (
         lagged.withColumn("_r", F.when(ratio > 0, ratio))
-        .withColumn("log_returns", round2(F.log10("_r")))
+        .withColumn("log_returns", round2(F.log10("_r") if log_base == 10 else F.log(float(log_base), "_r")))
         .withColumn("percentage_diff", percent_text((F.col("_r") - 1) * 100))
         .drop("_r")
     )
 
 
-def month_major_lag(bars: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+def month_major_lag(bars: DataFrame, chunk_rows: int | None = None, ticker: str | None = None) -> DataFrame:
     """Previous close when bars are ordered by month first and year second.
 
     This keeps the legacy report's odd order (all Januaries, then all
@@ -109,7 +125,7 @@ def month_major_lag(bars: DataFrame, chunk_rows: int | None = None) -> DataFrame
     is deterministic.
     """
     order = [F.month("date").asc_nulls_last(), F.year("date").asc_nulls_last()] + _series_order()
-    layout = series_layout(bars, order, 1, chunk_rows)
+    layout = series_layout(_for_ticker(bars, ticker), order, 1, chunk_rows)
     out = layout.rows.select(
         "ticker",
         "close",

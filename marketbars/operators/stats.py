@@ -95,10 +95,17 @@ def latest_close(bars: DataFrame) -> DataFrame:
     return bars.filter(F.col("date") == latest).select("ticker", "close")
 
 
-def price_summary(bars: DataFrame) -> DataFrame:
-    """``close_volatility`` joined to ``latest_close``: tickers trading on the latest date."""
+def price_summary(bars: DataFrame, limit: int | None = None) -> DataFrame:
+    """``close_volatility`` joined to ``latest_close``: tickers trading on the latest date.
+
+    With ``limit``, only the first rows by ticker are kept, as a bounded
+    top-n rather than a full sort.
+    """
     current = latest_close(bars).withColumnRenamed("close", "current_close")
-    return close_volatility(bars).join(current, "ticker", "inner")
+    out = close_volatility(bars).join(current, "ticker", "inner")
+    if limit is not None:
+        out = out.orderBy(F.col("ticker").asc_nulls_last(), F.col("current_close").asc_nulls_last()).limit(limit)
+    return out
 
 
 def preview(bars: DataFrame, n: int = 5) -> DataFrame:
@@ -107,15 +114,16 @@ def preview(bars: DataFrame, n: int = 5) -> DataFrame:
     return bars.orderBy(*order).limit(n)
 
 
-def recent_bars(bars: DataFrame, n: int = 15) -> DataFrame:
-    """Each ticker's ``n`` latest bars, newest first; a null date counts as newest.
+def recent_bars(bars: DataFrame, n: int = 15, ticker: str | None = None) -> DataFrame:
+    """Each ticker's ``n`` latest bars (or one ``ticker``'s), newest first; a null date counts as newest.
 
     The row-number filter becomes a per-ticker top-``n`` that Spark applies
     before the shuffle as well as after it.
     """
     newest_first = Window.partitionBy("ticker").orderBy(*[F.col(c).desc_nulls_first() for c in _NEWEST_LAST])
+    chosen = F.col("ticker").isNotNull() if ticker is None else F.col("ticker") == ticker
     return (
-        bars.filter(F.col("ticker").isNotNull())
+        bars.filter(chosen)
         .withColumn("_rn", F.row_number().over(newest_first))
         .filter(F.col("_rn") <= n)
         .drop("_rn")

@@ -71,6 +71,18 @@ def test_daily_returns_zero_close_is_undefined(spark):
     assert [(r.log_returns, r.percentage_diff) for r in rows] == [(None, "%"), (None, "%"), (None, "%")]
 
 
+def test_single_ticker_forms(sample):
+    one = series.daily_returns(sample, ticker="AAA").count()
+    assert one == 5
+    natural = series.daily_returns(sample, ticker="AAA", log_base=2.718281828459045).orderBy("date").collect()
+    assert natural[2].log_returns == 0.69
+    assert series.sma_crossover(sample, 2, 3, ticker="BBB").count() == 1
+    assert stats.recent_bars(sample, 2, ticker="AAA").count() == 2
+    assert stats.price_summary(sample, limit=1).count() == 1
+    inside = clean.bars_between(sample, "AAA", "2024-01-11", "2024-02-01").collect()
+    assert [r.close for r in inside] == [8000.0, 8010.0]
+
+
 def test_unpadded_ids_collide(sample):
     ids = clean.with_transaction_id(sample, padded=False).filter("ticker = 'AAA'").collect()
     assert sum(r.transaction_id == "AAA2024111" for r in ids) == 2
