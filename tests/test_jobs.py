@@ -159,6 +159,23 @@ def test_year_bound_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(date,2016-01-01T00:00)" in plan
 
 
+def test_published_views_follow_the_table(spark, scratch):
+    from marketbars.plans import views
+
+    path = f"{scratch}/clean"
+    day = dt.datetime(2024, 12, 30, 7)
+    base = [("AAA", 1.0, 1.0, 1.0, 1.0, 100, day), ("BBB", 1.0, 1.0, 1.0, 1.0, 50, day - dt.timedelta(days=1))]
+    spark.createDataFrame(base, schemas.BAR).write.parquet(path)
+    names = views.publish_liquidity_views(spark, path, prefix="test_")
+    assert {r.ticker for r in spark.table(names.top_liquidity).collect()} == {"AAA", "BBB"}
+    assert [r.ticker for r in spark.table(names.inactive_tickers).collect()] == ["BBB"]
+    # A later load adds a bar for BBB on the latest day and a new ticker.
+    later = [("BBB", 1.0, 1.0, 1.0, 1.0, 70, day), ("CCC", 1.0, 1.0, 1.0, 1.0, 0, day)]
+    spark.createDataFrame(later, schemas.BAR).write.mode("append").parquet(path)
+    assert {r.ticker for r in spark.table(names.top_liquidity).collect()} == {"AAA", "BBB", "CCC"}
+    assert spark.table(names.inactive_tickers).count() == 0
+
+
 class _HistoryTransport:
     """Answers made up for the test: AAA has two bars, BBB is rate limited once, CCC times out."""
 
