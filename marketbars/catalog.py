@@ -442,7 +442,7 @@ def backfill_history(spark: SparkSession, root: str) -> DataFrame:
 def daily_load_rows(spark: SparkSession, root: str) -> DataFrame:
     """The bars a daily load adds, computed in one batch."""
     bars = daily_plan.daily_answer_bars(_responses(spark, root))
-    return daily_plan.new_daily_bars(bars, _clean(spark, root))[0]
+    return daily_plan.new_daily_bars(bars, daily_bars(spark, root))[0]
 
 
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
@@ -450,7 +450,7 @@ def daily_load(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "daily_load")
     tables = daily_stream.DailyLoadTables(f"{out}/raw", f"{out}/clean", f"{out}/rejects")
     answers = read_stream(spark, table_path(root, "bar_responses"), schemas.BAR_RESPONSE)
-    query = daily_stream.stream_daily_load(answers, _clean(spark, root), tables, f"{out}/checkpoint")
+    query = daily_stream.stream_daily_load(answers, daily_bars(spark, root), tables, f"{out}/checkpoint")
     query.awaitTermination()
     return daily_stream.loaded_bars(spark, tables.clean)
 
