@@ -17,6 +17,23 @@ from marketbars.functions import bucket_start
 
 INTERVALS = ("1m", "5m", "10m", "15m", "30m", "60m", "1h", "D", "W", "M")
 
+# Other spellings of the same intervals: the price API's bare resolutions and
+# its documented names.
+INTERVAL_ALIASES = {
+    "1": "1m", "5": "5m", "10": "10m", "15": "15m", "30": "30m", "60": "60m",
+    "1H": "60m", "1D": "D", "1W": "W", "1M": "M",
+}
+
+
+def normalize_interval(interval: str) -> str:
+    """The canonical name of a bar interval, accepting the API's spellings."""
+    name = str(interval)
+    if name in INTERVALS:
+        return name
+    if name in INTERVAL_ALIASES:
+        return INTERVAL_ALIASES[name]
+    raise ValueError(f"interval must be one of {INTERVALS} or {tuple(INTERVAL_ALIASES)}, not {interval!r}")
+
 
 def ohlcv_aggregates() -> list:
     """The roll-up of a group of bars into one bar.
@@ -51,8 +68,7 @@ def resample_bars(bars: DataFrame, interval: str, distinct: bool = True) -> Data
     buckets count from midnight, ``W`` starts on Monday and ``M`` on the
     first of the month.
     """
-    if interval not in INTERVALS:
-        raise ValueError(f"interval must be one of {INTERVALS}, not {interval!r}")
+    interval = normalize_interval(interval)
     rows = schemas.as_bars(bars).filter(F.col("ticker").isNotNull() & F.col("date").isNotNull())
     if distinct:
         rows = rows.distinct()

@@ -52,18 +52,33 @@ def _distinct_tickers(df: DataFrame) -> DataFrame:
     return df.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
 
 
+def history_end(end, as_of=None) -> dt.datetime:
+    """Midnight of the history's last day.
+
+    ``end`` is a date, or a negative whole number of days before ``as_of``'s
+    day (``-7`` is a week before it); ``None`` means ``as_of``'s day itself.
+    """
+    if end is None or isinstance(end, int):
+        if as_of is None:
+            raise ValueError("a relative or missing end needs as_of")
+        days = 0 if end is None else abs(end)
+        day = _as_datetime(as_of) - dt.timedelta(days=days)
+    else:
+        day = _as_datetime(end)
+    return day.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
 def history_requests(
-    tickers: DataFrame, base_url: str, interval: str, end, count_back: int = 365
+    tickers: DataFrame, base_url: str, interval: str, end, count_back: int = 365, as_of=None
 ) -> DataFrame:
     """One history request per distinct non-null ticker.
 
-    ``end`` is a date; the request ends at its midnight in market time.
+    The request ends at midnight (market time) of ``history_end(end, as_of)``.
     Resolutions 1, 5, 10, 30 and 60 go to the intraday endpoint, any other
     (``D``, ``W``, ``15`` ...) to the long-term one.
     """
     endpoint = INTRADAY_ENDPOINT if str(interval) in INTRADAY_RESOLUTIONS else LONG_TERM_ENDPOINT
-    end_day = _as_datetime(end).replace(hour=0, minute=0, second=0, microsecond=0)
-    to = local_epoch_seconds(end_day)
+    to = local_epoch_seconds(history_end(end, as_of))
     return _distinct_tickers(tickers).select(
         "ticker", request_url(base_url, endpoint, str(interval), F.col("ticker"), to, count_back).alias("url")
     )
@@ -109,9 +124,8 @@ FROM (SELECT DISTINCT ticker FROM ({tickers_sql}) WHERE ticker IS NOT NULL)
 def history_requests_sql(base_url: str, interval: str, end, count_back: int = 365) -> str:
     """Reference SQL (DuckDB) for ``history_requests`` over the raw daily table's tickers."""
     endpoint = INTRADAY_ENDPOINT if str(interval) in INTRADAY_RESOLUTIONS else LONG_TERM_ENDPOINT
-    end_day = _as_datetime(end).replace(hour=0, minute=0, second=0, microsecond=0)
     return requests_sql("SELECT ticker FROM daily_bars", base_url, endpoint, str(interval),
-                        local_epoch_seconds(end_day), count_back)
+                        local_epoch_seconds(history_end(end)), count_back)
 
 
 def daily_requests_sql(companies_sql: str, base_url: str, as_of) -> str:

@@ -260,6 +260,18 @@ def test_request_epochs(spark):
     assert "to=1733820649" in requests.intraday_requests(tickers, base, "2024-12-10 15:50:05").first().url
 
 
+def test_relative_history_end_and_interval_aliases(spark):
+    tickers = spark.createDataFrame([("AAA",)], "ticker string")
+    base = "https://example.invalid/api"
+    week_before = requests.history_requests(tickers, base, "D", -7, as_of="2024-12-31 10:00:00").first().url
+    assert "to=1734973200" in week_before
+    with pytest.raises(ValueError):
+        requests.history_requests(tickers, base, "D", None)
+    assert resample.normalize_interval("1H") == "60m" and resample.normalize_interval("15") == "15m"
+    with pytest.raises(ValueError):
+        resample.normalize_interval("7m")
+
+
 class _ScriptedTransport:
     """Answers each url from a fixed script of statuses; made up for the test."""
 
