@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars import schemas
-from marketbars.operators.resample import ohlcv_aggregates, resample_bars
+from marketbars.operators.resample import normalize_interval, ohlcv_aggregates, resample_bars
 from marketbars.sources import directory, payloads
 from marketbars.streaming.sources import event_time, wall_clock
 
@@ -107,7 +107,8 @@ def bars_stream(bars: DataFrame, interval: str = "5m", delay: str = "1 hour") ->
         .withWatermark("_event", delay)
         .dropDuplicates(BAR_COLUMNS + ["_event"])
     )
-    rolled = timed.groupBy("ticker", F.window("_event", _WINDOW_LENGTH[interval]).alias("w")).agg(*ohlcv_aggregates())
+    length = _WINDOW_LENGTH[normalize_interval(interval)]
+    rolled = timed.groupBy("ticker", F.window("_event", length).alias("w")).agg(*ohlcv_aggregates())
     return rolled.select(
         "ticker", "open", "high", "low", "close", "volume", wall_clock(F.col("w.start")).alias("date")
     )
