@@ -431,12 +431,11 @@ def intraday_requests(
 
 def backfill_history(spark: SparkSession, root: str) -> DataFrame:
     """Load landed backfill answers into a raw table, twice; the rerun appends nothing."""
-    out = work_dir(spark, "backfill_history")
-    tables = backfill.BackfillTables(f"{out}/landed", f"{out}/raw", f"{out}/quarantine", f"{out}/ledger")
+    tables = backfill.backfill_tables(work_dir(spark, "backfill_history"))
     answers = _responses(spark, root)
     backfill.load_backfill(answers, tables)
     backfill.load_backfill(answers, tables)
-    return storage.read_bar_table(spark, tables.raw)
+    return backfill.read_backfilled(spark, tables)
 
 
 def daily_load_rows(spark: SparkSession, root: str) -> DataFrame:

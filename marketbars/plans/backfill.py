@@ -4,12 +4,18 @@ The job builds one request per company, fetches them on the executors,
 lands every raw answer, and only then parses: the landed answers are the
 record, so a rerun or a repair never calls the API again.  Each request's
 bars come from its latest usable attempt; requests without one are
-quarantined with the reason of their latest attempt.  A ledger of loaded
-request urls makes a rerun over the same landed answers append nothing.
+quarantined with the reason of their latest attempt.
+
+Each load run writes its bars into a folder of its own (``load=<run>``),
+then the urls it loaded to the ledger, then a commit marker.  Readers and
+the next run trust only committed runs, so a run that stops half-way is
+ignored and its requests are loaded again; nothing is ever overwritten or
+deleted, and a rerun over the same landed answers appends nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars import schemas
-from marketbars.sources import payloads, requests, storage
+from marketbars.sources import payloads, requests
 from marketbars.sources.fetch import Transport, fetch_payloads
 
-LEDGER = T.StructType([T.StructField("url", T.StringType())])
+LEDGER = T.StructType([T.StructField("url", T.StringType()), T.StructField("load", T.StringType())])
+COMMITS = T.StructType([T.StructField("load", T.StringType())])
 
 
 @dataclass
 class BackfillTables:
-    """Folders the backfill writes: landed answers, raw bars, quarantine, ledger."""
+    """Folders the backfill writes: landed answers, raw bars, quarantine, ledger, commits."""
 
     landed: str
     raw: str
     quarantine: str
     ledger: str
+    commits: str
+
+
+def backfill_tables(root: str) -> BackfillTables:
+    """The backfill's folders under ``root``."""
+    return BackfillTables(*(f"{root}/{name}" for name in ("landed", "raw", "quarantine", "ledger", "commits")))
 
 
 def land_answers(attempts: DataFrame, landed: str) -> None:
@@ -51,30 +64,49 @@ def failed_requests(answers: DataFrame) -> DataFrame:
     return reasons.join(latest.select(F.col("k.response_id").alias("response_id")), "response_id", "left_semi")
 
 
-def _loaded_urls(spark: SparkSession, ledger: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER).parquet(ledger)
-    except Exception:  # no ledger yet: nothing loaded
-        return spark.createDataFrame([], LEDGER)
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def committed_loads(spark: SparkSession, tables: BackfillTables) -> DataFrame:
+    """Ids of the load runs that finished."""
+    return _read_or_empty(spark, tables.commits, COMMITS).distinct()
+
+
+def loaded_urls(spark: SparkSession, tables: BackfillTables) -> DataFrame:
+    """Request urls whose bars a finished run appended."""
+    ledger = _read_or_empty(spark, tables.ledger, LEDGER)
+    return ledger.join(committed_loads(spark, tables), "load", "left_semi").select("url")
+
+
+def read_backfilled(spark: SparkSession, tables: BackfillTables) -> DataFrame:
+    """The raw bars of finished load runs, with the bar columns."""
+    raw_schema = T.StructType(schemas.BAR.fields + [T.StructField("load", T.StringType())])
+    raw = _read_or_empty(spark, tables.raw, raw_schema)
+    return schemas.as_bars(raw.join(committed_loads(spark, tables), "load", "left_semi"))
 
 
-def load_backfill(answers: DataFrame, tables: BackfillTables) -> None:
-    """Parse landed backfill answers not loaded before and append their bars.
+def load_backfill(answers: DataFrame, tables: BackfillTables) -> str:
+    """Parse landed backfill answers not loaded before and append their bars; return the run id.
 
-    The loaded request urls go to the ledger after the bars are written;
-    quarantined requests are not marked loaded, so answers landed for them
+    Quarantined requests are not marked loaded, so answers landed for them
     later are picked up by the next run.
     """
     spark = answers.sparkSession
-    pending = answers.filter(payloads.is_backfill(F.col("url"))).join(
-        _loaded_urls(spark, tables.ledger), "url", "left_anti"
-    )
+    run = uuid.uuid4().hex
+    pending = answers.filter(payloads.is_backfill(F.col("url"))).join(loaded_urls(spark, tables), "url", "left_anti")
     chosen = payloads.latest_successful_attempts(pending).persist()
-    bars = schemas.as_bars(payloads.explode_bars(chosen))
-    storage.table_append(bars, tables.raw)
-    failed_requests(pending).write.mode("append").parquet(tables.quarantine)
-    chosen.select("url").distinct().write.mode("append").parquet(tables.ledger)
+    bars = schemas.as_bars(payloads.explode_bars(chosen)).withColumn("load", F.lit(run))
+    bars.write.mode("append").partitionBy("load").parquet(tables.raw)
+    failed_requests(pending).withColumn("load", F.lit(run)).write.mode("append").parquet(tables.quarantine)
+    chosen.select("url").distinct().withColumn("load", F.lit(run)).write.mode("append").parquet(tables.ledger)
+    spark.createDataFrame([(run,)], COMMITS).write.mode("append").parquet(tables.commits)
     chosen.unpersist()
+    return run
 
 
 def run_backfill(
@@ -86,13 +118,14 @@ def run_backfill(
     count_back: int = 365,
     max_attempts: int = 5,
     rate: float = 10.0,
+    as_of=None,
 ) -> DataFrame:
     """Request, fetch, land and load every company's daily history up to ``end``."""
-    reqs = requests.history_requests(companies, base_url, "D", end, count_back)
+    reqs = requests.history_requests(companies, base_url, "D", end, count_back, as_of)
     land_answers(fetch_payloads(reqs, transport, max_attempts=max_attempts, rate=rate), tables.landed)
     spark = companies.sparkSession
     load_backfill(spark.read.schema(schemas.BAR_RESPONSE).parquet(tables.landed), tables)
-    return storage.read_bar_table(spark, tables.raw)
+    return read_backfilled(spark, tables)
 
 
 # Reference SQL (DuckDB) for the bars a backfill appends from landed answers.

@@ -196,7 +196,7 @@ def test_backfill_end_to_end_and_rerun(spark, scratch):
     from marketbars.plans import backfill
 
     companies = spark.createDataFrame([("AAA", "A"), ("BBB", "B"), ("CCC", "C")], schemas.COMPANY)
-    tables = backfill.BackfillTables(f"{scratch}/landed", f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/ledger")
+    tables = backfill.backfill_tables(scratch)
     raw = backfill.run_backfill(companies, "https://example.invalid/api", "2024-12-24", tables,
                                 transport=_HistoryTransport(), rate=0)
     rows = sorted((r.ticker, r.close, r.date) for r in raw.collect())
@@ -206,7 +206,26 @@ def test_backfill_end_to_end_and_rerun(spark, scratch):
     quarantined = spark.read.parquet(tables.quarantine).collect()
     assert [(r.ticker, r.reason) for r in quarantined] == [("CCC", "fetch_failed")]
     backfill.load_backfill(landed, tables)
-    assert storage.read_bar_table(spark, tables.raw).count() == 2
+    assert backfill.read_backfilled(spark, tables).count() == 2
+
+
+def test_backfill_ignores_a_run_that_stopped_half_way(spark, scratch):
+    from marketbars.plans import backfill
+
+    # A made-up landed backfill answer with one bar.
+    body = '{"ticker":"DDD","data":[{"open":5,"high":5,"low":5,"close":5,"volume":1,"tradingDate":"2024-12-20T00:00:00.000Z"}]}'
+    url = "https://example.invalid/bars-long-term?resolution=D&ticker=DDD&type=stock&to=1&countBack=365"
+    answers = spark.createDataFrame([(1, "DDD", url, 200, body, None, dt.datetime(2024, 12, 24))], schemas.BAR_RESPONSE)
+    tables = backfill.backfill_tables(scratch)
+    # A run that wrote its bars and ledger rows but stopped before committing.
+    bar = ("DDD", 5.0, 5.0, 5.0, 5.0, 1, dt.datetime(2024, 12, 20, 7), "stopped")
+    spark.createDataFrame([bar], "ticker string, open double, high double, low double, close double, "
+                          "volume bigint, date timestamp_ntz, load string").write.partitionBy("load").parquet(tables.raw)
+    spark.createDataFrame([(url, "stopped")], backfill.LEDGER).write.parquet(tables.ledger)
+    assert backfill.read_backfilled(spark, tables).count() == 0
+    backfill.load_backfill(answers, tables)
+    backfill.load_backfill(answers, tables)
+    assert [(r.ticker, r.close) for r in backfill.read_backfilled(spark, tables).collect()] == [("DDD", 5.0)]
 
 
 def test_bars_stream_restart_repeats_nothing(spark, scratch):
