@@ -447,11 +447,11 @@ def daily_load_rows(spark: SparkSession, root: str) -> DataFrame:
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Stream every landed daily answer into the clean table; return the added bars."""
     out = work_dir(spark, "daily_load")
-    tables = daily_stream.DailyLoadTables(f"{out}/raw", f"{out}/clean", f"{out}/rejects")
+    tables = daily_stream.daily_load_tables(out)
     answers = read_stream(spark, table_path(root, "bar_responses"), schemas.BAR_RESPONSE)
     query = daily_stream.stream_daily_load(answers, daily_bars(spark, root), tables, f"{out}/checkpoint")
     query.awaitTermination()
-    return daily_stream.loaded_bars(spark, tables.clean)
+    return daily_stream.loaded_bars(spark, tables)
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -1,31 +1,43 @@
 """The daily load as a stream over landed daily answers.
 
 Run with ``availableNow`` after each day's fetch, it processes every answer
-landed since the last run and stops.  Each micro-batch writes into folders
-named by its batch id with overwrite, so a batch that Spark replays after a
-failure replaces its own earlier output instead of adding to it; keys are
-checked against the clean table and against earlier batches only.
+landed since the last run and stops.  Each micro-batch writes its raw, clean
+and rejected rows into new folders of its own (``batch_id=N/attempt=A``) and
+then a commit marker.  A batch that Spark replays after a failure writes a
+new attempt; readers take one committed attempt per batch, so nothing is
+overwritten and nothing is counted twice.  Keys are checked against the
+clean table and against earlier committed batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars import schemas
 from marketbars.plans.daily import daily_answer_bars, new_daily_bars
 
+COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
 
 @dataclass
 class DailyLoadTables:
-    """Output folders of the daily load, each partitioned by ``batch_id``."""
+    """Output folders of the daily load (partitioned by batch and attempt) and its commit log."""
 
     raw: str
     clean: str
     rejects: str
+    commits: str
+
+
+def daily_load_tables(root: str) -> DailyLoadTables:
+    """The daily load's folders under ``root``."""
+    return DailyLoadTables(*(f"{root}/{name}" for name in ("raw", "clean", "rejects", "commits")))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,13 +46,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def loaded_bars(spark: SparkSession, folder: str, schema=schemas.CLEAN_BAR, before: int | None = None) -> DataFrame:
-    """Rows the daily load appended to ``folder``, optionally from batches before ``before``."""
+def committed_attempts(spark: SparkSession, tables: DailyLoadTables) -> DataFrame:
+    """One committed attempt per batch (the smallest id if a replay committed twice)."""
+    if not _exists(spark, tables.commits):
+        return spark.createDataFrame([], COMMITS)
+    commits = spark.read.schema(COMMITS).parquet(tables.commits)
+    return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def loaded_bars(
+    spark: SparkSession,
+    tables: DailyLoadTables,
+    folder: str | None = None,
+    schema=schemas.CLEAN_BAR,
+    before: int | None = None,
+) -> DataFrame:
+    """Committed rows of one output folder (clean by default), optionally from batches before ``before``."""
+    folder = folder or tables.clean
     if not _exists(spark, folder):
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", folder).parquet(folder)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
+    df = df.join(committed_attempts(spark, tables), ["batch_id", "attempt"], "left_semi")
     return schemas.conform(df, schema)
 
 
@@ -59,15 +87,17 @@ def stream_daily_load(
     spark = answers.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         bars = daily_answer_bars(batch).persist()
-        earlier = loaded_bars(spark, tables.clean, before=batch_id)
+        earlier = loaded_bars(spark, tables, before=batch_id)
         known = clean_table.select("ticker", "date").unionByName(earlier.select("ticker", "date"))
         fresh, rejected = new_daily_bars(bars, known)
         fresh = fresh.persist()
-        part = f"batch_id={batch_id}"
-        fresh.drop("transaction_id").write.mode("overwrite").parquet(f"{tables.raw}/{part}")
-        fresh.write.mode("overwrite").parquet(f"{tables.clean}/{part}")
-        rejected.write.mode("overwrite").parquet(f"{tables.rejects}/{part}")
+        part = f"batch_id={batch_id}/attempt={attempt}"
+        fresh.drop("transaction_id").write.parquet(f"{tables.raw}/{part}")
+        fresh.write.parquet(f"{tables.clean}/{part}")
+        rejected.write.parquet(f"{tables.rejects}/{part}")
+        spark.createDataFrame([(batch_id, attempt)], COMMITS).write.mode("append").parquet(tables.commits)
         fresh.unpersist()
         bars.unpersist()
 

@@ -93,13 +93,26 @@ def test_daily_load_stores_a_repeated_answer_once(spark, scratch):
     for rid in (1, 2):
         _write(spark.createDataFrame([(rid, "AAA", url, 200, body, None, dt.datetime(2025, 1, 3, 22))],
                                      schemas.BAR_RESPONSE), landing)
-    tables = daily_stream.DailyLoadTables(f"{scratch}/raw", f"{scratch}/clean", f"{scratch}/rejects")
+    tables = daily_stream.daily_load_tables(scratch)
     existing = spark.createDataFrame([], schemas.BAR)
     q = daily_stream.stream_daily_load(read_stream(spark, landing, schemas.BAR_RESPONSE, max_files=1), existing,
                                        tables, f"{scratch}/cp")
     q.awaitTermination()
-    rows = daily_stream.loaded_bars(spark, tables.clean).collect()
+    rows = daily_stream.loaded_bars(spark, tables).collect()
     assert [(r.ticker, r.high, r.low, r.transaction_id) for r in rows] == [("AAA", 2.0, 0.5, "AAA20250103")]
+    raw = daily_stream.loaded_bars(spark, tables, tables.raw, schemas.BAR).count()
+    assert raw == 1
+
+
+def test_daily_load_ignores_an_uncommitted_attempt(spark, scratch):
+    tables = daily_stream.daily_load_tables(scratch)
+    bar = ("AAA", 1.0, 2.0, 0.5, 1.5, 100, dt.datetime(2025, 1, 3, 7), "AAA20250103")
+    # Output of an attempt that stopped before its commit marker.
+    spark.createDataFrame([bar], schemas.CLEAN_BAR).write.parquet(f"{tables.clean}/batch_id=0/attempt=stopped")
+    assert daily_stream.loaded_bars(spark, tables).count() == 0
+    spark.createDataFrame([bar], schemas.CLEAN_BAR).write.parquet(f"{tables.clean}/batch_id=0/attempt=done")
+    spark.createDataFrame([(0, "done")], daily_stream.COMMITS).write.parquet(tables.commits)
+    assert daily_stream.loaded_bars(spark, tables).count() == 1
 
 
 def test_csv_scan_refuses_file_without_ticker(spark, scratch):
