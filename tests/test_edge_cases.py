@@ -218,6 +218,30 @@ def test_quarantine_reasons(answers):
     assert rows == {2: "missing_field", 3: "malformed_json", 4: "fetch_failed"}
 
 
+def test_odd_bodies(spark):
+    # Bodies made up for the test, one per odd shape.
+    bodies = {
+        10: '{"ticker":null,"data":[{"open":1,"volume":5,"tradingDate":"2024-12-31T00:00:00Z"}]}',
+        11: '{"ticker":"AAA","data":null}',
+        12: '{"ticker":"AAA","data":{"open":1}}',
+        13: '[{"ticker":"AAA"}]',
+        14: '"just text"',
+        15: "",
+        16: '{"ticker":"AAA","data":[{"open":1,"volume":1.5e3,"tradingDate":"2024-12-31T00:00:00Z"},'
+            '{"open":2,"volume":7.25,"tradingDate":"2024-12-31T00:01:00Z"}]}',
+    }
+    rows = [(i, "AAA", f"u{i}", 200, b, None, dt.datetime(2025, 1, 2)) for i, b in bodies.items()]
+    answers = spark.createDataFrame(rows, schemas.BAR_RESPONSE)
+    reasons = {r.response_id: r.reason for r in payloads.quarantine_payloads(answers).collect()}
+    assert reasons == {10: "missing_field", 11: "missing_field", 12: "missing_field",
+                       13: "malformed_json", 14: "malformed_json", 15: "malformed_json"}
+    exploded = {(r.response_id, r.position): r for r in payloads.explode_bars(answers).collect()}
+    assert set(exploded) == {(10, 0), (16, 0), (16, 1)}
+    assert exploded[(10, 0)].ticker is None
+    assert exploded[(16, 0)].volume == 1500 and exploded[(16, 1)].volume is None
+    assert payloads.usable_answers(answers).count() == 1
+
+
 def test_directory_counts_first_entry_and_record_count(spark):
     # Made-up directory pages: the second lists one entry past its record count.
     pages = spark.createDataFrame(
