@@ -61,6 +61,20 @@ def test_rollup_keeps_total_volume(spark, rows, interval):
     assert rolled.count() <= kept.count()
 
 
+@_SETTINGS
+@given(rows=bar_rows, chunk_rows=st.integers(5, 25))
+def test_chunked_series_windows_equal_per_ticker_windows(spark, rows, chunk_rows):
+    bars = clean.dedup_bars(spark.createDataFrame(rows, schemas.BAR))
+    pairs = [
+        (series.moving_average(bars, 4), series.moving_average(bars, 4, chunk_rows)),
+        (series.sma_crossover(bars, 2, 5), series.sma_crossover(bars, 2, 5, chunk_rows)),
+        (series.daily_returns(bars), series.daily_returns(bars, chunk_rows)),
+        (series.month_major_lag(bars), series.month_major_lag(bars, chunk_rows)),
+    ]
+    for direct, chunked in pairs:
+        assert_same_rows(chunked.toPandas(), direct.toPandas())
+
+
 @_SETTINGS
 @given(rows=bar_rows)
 def test_bars_survive_a_json_round_trip(spark, rows):
