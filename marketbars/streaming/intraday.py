@@ -98,17 +98,21 @@ def bars_stream(bars: DataFrame, interval: str = "5m", delay: str = "1 hour") ->
     """Minute bars rolled up to ``interval`` buckets as they stream in.
 
     Exact repeats count once and rows without ticker or date are dropped, as
-    in the batch roll-up.  In append mode each bucket is emitted once, after
-    the watermark (latest event time minus ``delay``) passes its end.
+    in the batch roll-up.  Repeats are removed by a first streaming
+    aggregation keyed by the whole bar and its event time, which combines
+    copies inside each task before the shuffle (a bar stored thousands of
+    times costs one row per task); the roll-up is a second aggregation over
+    its output.  In append mode each bucket is emitted once, after the
+    watermark (latest event time minus ``delay``) passes its end.
     """
     timed = (
         bars.filter(F.col("ticker").isNotNull() & F.col("date").isNotNull())
         .withColumn("_event", event_time(F.col("date")))
         .withWatermark("_event", delay)
-        .dropDuplicates(BAR_COLUMNS + ["_event"])
     )
+    distinct_bars = timed.groupBy(*BAR_COLUMNS, "_event").agg(F.count(F.lit(1)).alias("_copies"))
     length = _WINDOW_LENGTH[normalize_interval(interval)]
-    rolled = timed.groupBy("ticker", F.window("_event", length).alias("w")).agg(*ohlcv_aggregates())
+    rolled = distinct_bars.groupBy("ticker", F.window("_event", length).alias("w")).agg(*ohlcv_aggregates())
     return rolled.select(
         "ticker", "open", "high", "low", "close", "volume", wall_clock(F.col("w.start")).alias("date")
     )
