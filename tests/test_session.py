@@ -15,6 +15,14 @@ def test_work_dirs_live_under_the_checkpoint_folder(spark):
     assert first.startswith(root) and os.path.isdir(first)
 
 
+def test_command_line_lists_every_job():
+    from marketbars.__main__ import jobs
+
+    names = jobs()
+    assert {"top_liquidity_named", "clean_history", "intraday_stream_bars_5m", "request_outcomes"} <= set(names)
+    assert all(fn.__doc__ for fn in names.values())
+
+
 def test_configure_sets_runtime_settings(spark):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
