@@ -67,11 +67,11 @@ def chunked_layout(bars: DataFrame, order: list[Column], halo: int, chunk_rows:
     """Series cut into ``chunk_rows``-row chunks, each with ``halo`` preceding rows."""
     if halo > chunk_rows:
         raise ValueError("halo must not exceed chunk_rows")
-    spark = bars.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col("ticker").asc_nulls_last(), *order]
+    # No fixed partition count: adaptive execution sizes the range partitions
+    # from the data, so they stay near its advisory size at any volume.
     ranked = (
-        bars.repartitionByRange(parts, *key)
+        bars.repartitionByRange(*key)
         .sortWithinPartitions(*key)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
