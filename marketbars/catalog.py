@@ -476,7 +476,10 @@ def intraday_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the intraday table with exact repeats removed as they arrive."""
     out = work_dir(spark, "intraday_dedup_stream")
     bars = read_stream(spark, table_path(root, "intraday_bars"), schemas.BAR)
-    query = intraday.stream_dedup(bars, f"{out}/table", f"{out}/checkpoint", trigger={"availableNow": True})
+    once = {"availableNow": True}
+    undated = intraday.stream_undated(bars, f"{out}/undated", f"{out}/checkpoint_undated", trigger=once)
+    query = intraday.stream_dedup(bars, f"{out}/table", f"{out}/checkpoint", trigger=once)
+    undated.awaitTermination()
     query.awaitTermination()
     return storage.read_bar_table(spark, f"{out}/table")
 

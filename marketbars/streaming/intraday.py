@@ -94,6 +94,16 @@ def stream_dedup(bars: DataFrame, sink: str, checkpoint: str, delay: str = "1 ho
     return _start(dedup_stream(bars, delay), sink, checkpoint, trigger or {"processingTime": "1 minute"})
 
 
+def stream_undated(bars: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Set aside the rows of a bar stream that have no date, appended to ``sink`` as they come.
+
+    They cannot be placed in event time, so the de-duplication skips them;
+    this keeps them for inspection instead of losing them.
+    """
+    undated = bars.filter(F.col("date").isNull()).select(*BAR_COLUMNS)
+    return _start(undated, sink, checkpoint, trigger or {"processingTime": "1 minute"})
+
+
 def bars_stream(bars: DataFrame, interval: str = "5m", delay: str = "1 hour") -> DataFrame:
     """Minute bars rolled up to ``interval`` buckets as they stream in.
 

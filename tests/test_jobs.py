@@ -64,6 +64,10 @@ def test_dedup_stream_keeps_revisions(spark, scratch):
     q.awaitTermination()
     rows = spark.read.schema(schemas.BAR).parquet(f"{scratch}/out").collect()
     assert sorted(r.close for r in rows) == [10.5, 11.0]
+    aside = intraday.stream_undated(read_stream(spark, landing, schemas.BAR), f"{scratch}/undated",
+                                    f"{scratch}/cp_undated", trigger={"availableNow": True})
+    aside.awaitTermination()
+    assert spark.read.schema(schemas.BAR).parquet(f"{scratch}/undated").count() == 1
 
 
 def test_bars_stream_matches_batch_rollup(spark, scratch):
