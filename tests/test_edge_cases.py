@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from marketbars import schemas
@@ -12,6 +14,10 @@ from marketbars.operators import clean, liquidity, resample, series, stats
 from marketbars.sources import directory, payloads, requests
 from marketbars.sources.fetch import fetch_payloads
 
+# The scripted transports below run on the executors; ship them by value so
+# the tests pass from any working directory.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _bars(spark, rows):
     """Bars from (ticker, date, close, volume) with open = high = low = close, at 07:00."""

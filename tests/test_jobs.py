@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 import tempfile
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from marketbars import catalog, schemas
@@ -19,6 +21,10 @@ from marketbars.streaming.sources import read_stream
 from tests.conftest import data_dir
 from tests.support import assert_same_rows
 
+# The made-up transport below runs on the executors; ship it by value so the
+# tests pass from any working directory.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pytest.fixture()
 def scratch():
