@@ -1,6 +1,7 @@
 """Vectorised word splitting and hashing over Arrow text columns.
 
-A word is a maximal run of word bytes of the UTF-8 text with A-Z lower-cased.
+A word is a maximal run of word bytes of the UTF-8 text, by default with A-Z
+lower-cased.
 Both alphabets below are unions of ASCII characters and of everything beyond
 ASCII, so splitting bytes equals splitting characters.
 """
@@ -82,7 +83,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def split_words(column: pa.Array, alphabet: np.ndarray) -> Words:
+def split_words(column: pa.Array, alphabet: np.ndarray, fold_case: bool = True) -> Words:
     """Hash every word of every row; texts of any length are read whole, piece by piece."""
     raw, bounds = text_bytes(column)
     row_starts = np.unique(bounds)
@@ -107,7 +108,8 @@ def split_words(column: pa.Array, alphabet: np.ndarray) -> Words:
         word_from, word_to = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         up, down = _power_tables(len(piece) + 1)
         total = np.zeros(len(piece) + 1, dtype=np.uint64)
-        np.cumsum((LOWER[piece].astype(np.uint64) + np.uint64(1)) * up[: len(piece)], out=total[1:])
+        folded = LOWER[piece] if fold_case else piece
+        np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * up[: len(piece)], out=total[1:])
         hashes.append(mix((total[word_to] - total[word_from]) * down[word_from]))
         starts.append(word_from + begin)
         begin = end
