@@ -1,9 +1,9 @@
 """Toxicity categories predicted by a chain of linear classifiers.
 
 The categories are predicted one after the other.  Each logistic model sees
-which telling words a text holds and the probabilities of all earlier
-categories.  In training these probabilities are out-of-fold predictions, so
-later models learn from what they will really be given.
+how often a text uses telling words and word stems, and the probabilities of
+all earlier categories.  In training these probabilities are out-of-fold
+predictions, so later models learn from what they will really be given.
 """
 
 from __future__ import annotations
@@ -16,16 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.llm.shared import store
 from marketbars.llm.words import LETTERS_DIGITS, split_words
 from marketbars.sources.tables import read_table
 
 #: The classifier is fitted on at most so many labelled documents.
 TRAIN_DOCS = 20_000
-#: Telling words kept for each category, and the fewest documents a word must be in.
-WORDS_PER_CATEGORY, MIN_DOCS = 60, 5
+#: Telling words considered and kept for each category, and the fewest documents a word must be in.
+CANDIDATES, WORDS_PER_CATEGORY, MIN_DOCS = 800, 30, 5
+#: Bytes of the word stems looked at beside whole words (0), which catch inflected and compound insults.
+STEMS = (0, 5, 6, 7, 8)
 FOLDS = 5
 RIDGE = 1.0
-THRESHOLD = 0.5
+THRESHOLD = 0.6
 
 #: Words that assign a document labelled toxic to a kind of insult.
 INSULTS = {
@@ -38,14 +41,14 @@ CATEGORIES = (*INSULTS, "toxic")
 
 @dataclass
 class Chain:
-    """Telling words (sorted hashes) and one weight vector for each category: bias, words, earlier categories."""
+    """Telling words and stems (sorted hashes) and one weight vector for each category: bias, words, earlier categories."""
 
     categories: tuple[str, ...]
     words: np.ndarray
     weights: list[np.ndarray]
 
     def predict(self, holds: np.ndarray) -> np.ndarray:
-        """Probabilities (row, category) from the words that each row holds (row, word)."""
+        """Probabilities (row, category) from each row's use of the telling words (row, word)."""
         seen = np.hstack([np.ones((len(holds), 1)), holds])
         for weights in self.weights:
             seen = np.hstack([seen, _sigmoid(seen @ weights)[:, None]])
@@ -56,9 +59,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
     """Ridge logistic regression by Newton steps; the bias (first column) is hardly held back."""
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(x.shape[1]) if start is None else start.copy()
     ridge = np.full(x.shape[1], RIDGE)
     ridge[0] = 1e-3
     for _ in range(25):
@@ -66,7 +69,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(hessian, x.T @ (y - p) - ridge * weights)
         weights += step
-        if np.abs(step).max() < 1e-5:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
@@ -76,80 +79,103 @@ def fit_chain(holds: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> list[
     seen, weights = np.hstack([np.ones((len(holds), 1)), holds]), []
     for y in labels.T.astype(float):
         outside = np.zeros(len(y))
-        for fold in np.unique(folds):
-            outside[folds == fold] = _sigmoid(seen[folds == fold] @ _logistic(seen[folds != fold], y[folds != fold]))
         weights.append(_logistic(seen, y))
+        for fold in np.unique(folds):
+            within = folds != fold
+            outside[~within] = _sigmoid(seen[~within] @ _logistic(seen[within], y[within], weights[-1]))
         seen = np.hstack([seen, outside[:, None]])
     return weights
 
 
 def _held(column: pa.Array, telling: np.ndarray) -> np.ndarray:
-    """Which telling words (columns) each text (row) holds."""
-    words = split_words(column, LETTERS_DIGITS)
+    """How often (log(1 + n)) each text (row) uses each telling word or stem (column)."""
     out = np.zeros((len(column), len(telling)))
-    if len(telling):
+    for stem in STEMS if len(telling) else ():
+        words = split_words(column, LETTERS_DIGITS, stem_bytes=stem)
         at = np.minimum(np.searchsorted(telling, words.hashes), len(telling) - 1)
         hit = np.flatnonzero(telling[at] == words.hashes)
-        out[np.searchsorted(words.first, hit, "right") - 1, at[hit]] = 1
-    return out
+        np.add.at(out, (np.searchsorted(words.first, hit, "right") - 1, at[hit]), 1)
+    return np.log1p(out)
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch], categories: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], categories: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """For each word and stem of a batch: the documents that use it, in all and in each category."""
     for batch in batches:
-        words = split_words(batch.column("text"), LETTERS_DIGITS)
-        own = [np.unique(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+        split = [split_words(batch.column("text"), LETTERS_DIGITS, stem_bytes=stem) for stem in STEMS]
+        own = [np.unique(np.concatenate([w.hashes[w.first[i] : w.first[i + 1]] for w in split])) for i in range(batch.num_rows)]
         row = np.repeat(np.arange(len(own)), [len(o) for o in own])
-        terms = np.concatenate([np.empty(0, np.uint64), *own]).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms), *(batch.column(c).take(pa.array(row)) for c in categories)], names=["term", *categories]
-        )
+        terms, which = np.unique(np.concatenate([np.empty(0, np.uint64), *own]), return_inverse=True)
+        labels = [np.ones(len(own)), *(batch.column(c).to_numpy() for c in categories)]
+        sums = [pa.array(np.bincount(which, y[row], len(terms)).astype(np.int64)) for y in labels]
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), *sums], names=["term", "n", *categories])
 
 
 def _telling_words(labelled: DataFrame, categories: Sequence[str]) -> np.ndarray:
     """The words most associated (by the chi-squared statistic) with each category."""
-    columns = ", ".join(f"{c} int" for c in categories)
-    terms = labelled.select("text", *categories).mapInArrow(lambda b: _distinct_words(b, categories), f"term long, {columns}")
-    totals = labelled.agg(F.count("*"), *(F.sum(c) for c in categories)).first()
-    counts = terms.groupBy("term").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).where(F.col("n") >= MIN_DOCS)
+    columns = ["n", *categories]
+    counted = labelled.select("text", *categories).mapInArrow(
+        lambda b: _count_words(b, categories), "term long, " + ", ".join(f"{c} long" for c in columns)
+    )
+    counts = store(counted.groupBy("term").agg(*(F.sum(c).alias(c) for c in columns)).where(F.col("n") >= MIN_DOCS), "word-counts")
+    total, *positives = labelled.agg(F.count("*"), *(F.sum(c) for c in categories)).first()
     found: set[int] = set()
-    for category, positives in zip(categories, totals[1:], strict=True):
-        share = F.lit((positives or 0) / max(totals[0], 1))
-        strength = (F.col(category) - F.col("n") * share) / F.sqrt(F.col("n") * share)
-        if positives:
-            best = counts.where(strength > 3).orderBy(strength.desc(), "term").limit(WORDS_PER_CATEGORY)
+    for category, toxic in zip(categories, positives, strict=True):
+        if toxic:
+            expected = F.col("n") * F.lit(toxic / total)
+            strength = (F.col(category) - expected) / F.sqrt(expected)
+            best = counts.where(strength > 3).orderBy(strength.desc(), "term").limit(CANDIDATES)
             found.update(r.term for r in best.select("term").collect())
     return np.sort(np.array(sorted(found), np.int64).view(np.uint64))
 
 
+def _covering(used: np.ndarray, toxic: np.ndarray) -> list[int]:
+    """The words (columns of ``used``) that together tell most toxic documents from the others.
+
+    Documents that chosen words already cover count less for the next choice,
+    so one language's or topic's words do not crowd out another's.
+    """
+    among, others = used[toxic].astype(np.float32), used[~toxic].sum(axis=0)
+    open_, chosen = np.ones(len(among), np.float32), []
+    while len(chosen) < min(WORDS_PER_CATEGORY, used.shape[1]):
+        hits = open_ @ among
+        expected = (hits + others) * open_.sum() / (open_.sum() + len(used) - len(among))
+        strength = (hits - expected) / np.sqrt(expected + 1)
+        strength[chosen] = 0
+        best = int(strength.argmax())
+        if strength[best] < 1:
+            break
+        chosen.append(best)
+        open_[among[:, best] > 0] *= 0.3
+    return chosen
+
+
 def _features(batches: Iterator[pa.RecordBatch], telling: np.ndarray, categories: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        held = [np.flatnonzero(row) for row in _held(batch.column("text"), telling)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("fold"), *(batch.column(c) for c in categories), pa.array(held, pa.list_(pa.int32()))],
-            names=["fold", *categories, "held"],
-        )
+        held = pa.array([row.tobytes() for row in _held(batch.column("text"), telling).astype(np.float16)], pa.binary())
+        columns = ["fold", *categories]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), held], names=[*columns, "held"])
 
 
 def train(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
     """Fit the chain on ``labelled`` (text, fold, one 0/1 int column for each category).
 
-    Only word indexes, folds and labels come to the driver, so callers bound
+    Only the use of telling words, folds and labels come to the driver, so callers bound
     the number of rows.  Without rows, or without any toxic one, the chain
     finds nothing toxic.
     """
+    labelled = store(labelled.select("text", "fold", *categories), "labelled")
     telling = _telling_words(labelled, categories)
     columns = ", ".join(f"{c} int" for c in categories)
-    rows = labelled.select("text", "fold", *categories).mapInArrow(
-        lambda b: _features(b, telling, categories), f"fold int, {columns}, held array<int>"
+    rows = labelled.mapInArrow(
+        lambda b: _features(b, telling, categories), f"fold int, {columns}, held binary"
     )
     table = rows.toArrow()
     labels = np.column_stack([table.column(c).to_numpy() for c in categories]).reshape(-1, len(categories))
-    holds = np.zeros((table.num_rows, len(telling)))
-    for i, own in enumerate(table.column("held").to_pylist()):
-        holds[i, own] = 1
     if not labels.any():
-        return Chain(tuple(categories), telling, [np.append(-30.0, np.zeros(len(telling) + i)) for i in range(len(categories))])
-    return Chain(tuple(categories), telling, fit_chain(holds, labels, table.column("fold").to_numpy()))
+        return Chain(tuple(categories), telling[:0], [np.append(-30.0, np.zeros(i)) for i in range(len(categories))])
+    holds = np.frombuffer(b"".join(table.column("held").to_pylist()), np.float16).reshape(-1, len(telling))
+    chosen = sorted({word for y in labels.T for word in _covering(holds > 0, y > 0)})
+    return Chain(tuple(categories), telling[chosen], fit_chain(holds[:, chosen].astype(float), labels, table.column("fold").to_numpy()))
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCS) -> DataFrame:

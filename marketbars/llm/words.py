@@ -83,8 +83,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def split_words(column: pa.Array, alphabet: np.ndarray, fold_case: bool = True) -> Words:
-    """Hash every word of every row; texts of any length are read whole, piece by piece."""
+def split_words(column: pa.Array, alphabet: np.ndarray, fold_case: bool = True, stem_bytes: int = 0) -> Words:
+    """Hash every word of every row; texts of any length are read whole, piece by piece.
+
+    With ``stem_bytes``, only so many bytes of each word count.
+    """
     raw, bounds = text_bytes(column)
     row_starts = np.unique(bounds)
     hashes, starts, begin = [], [], 0
@@ -106,6 +109,8 @@ def split_words(column: pa.Array, alphabet: np.ndarray, fold_case: bool = True)
         closes[:-1] &= ~inside[1:]
         closes[breaks - 1] = inside[breaks - 1]
         word_from, word_to = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        if stem_bytes:
+            word_to = np.minimum(word_to, word_from + stem_bytes)
         up, down = _power_tables(len(piece) + 1)
         total = np.zeros(len(piece) + 1, dtype=np.uint64)
         folded = LOWER[piece] if fold_case else piece
