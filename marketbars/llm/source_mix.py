@@ -70,14 +70,15 @@ def solve_tilts(histogram: DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
     open_ = ~full & (state.target > 0)
     x, rate = F.col("size") / F.col("mean"), F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(50.0)))
     words = F.col("n") * F.col("size")
+    exact = lambda x: F.sum(x.cast("decimal(38,6)")).cast("double")  # the same in whatever order rows come
     while open_.any():
         now = spark.createDataFrame(state.loc[open_, ["number", "mean", "tilt"]])
         sums = (
             histogram.join(now, "number")
             .groupBy("number")
             .agg(
-                F.sum(words * F.least(rate, F.lit(float(MAX_COPIES)))).alias("taken"),
-                F.sum(F.when(rate < MAX_COPIES, words * x * rate).otherwise(0.0)).alias("slope"),
+                exact(words * F.least(rate, F.lit(float(MAX_COPIES)))).alias("taken"),
+                exact(F.when(rate < MAX_COPIES, words * x * rate).otherwise(0.0)).alias("slope"),
             )
             .toPandas()
             .set_index("number")

@@ -173,7 +173,7 @@ def train(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
     labels = np.column_stack([table.column(c).to_numpy() for c in categories]).reshape(-1, len(categories))
     if not labels.any():
         return Chain(tuple(categories), telling[:0], [np.append(-30.0, np.zeros(i)) for i in range(len(categories))])
-    holds = np.frombuffer(b"".join(table.column("held").to_pylist()), np.float16).reshape(-1, len(telling))
+    holds = np.frombuffer(b"".join(table.column("held").to_pylist()), np.float16).reshape(table.num_rows, len(telling))
     chosen = sorted({word for y in labels.T for word in _covering(holds > 0, y > 0)})
     return Chain(tuple(categories), telling[chosen], fit_chain(holds[:, chosen].astype(float), labels, table.column("fold").to_numpy()))
 
