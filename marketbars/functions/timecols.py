@@ -31,13 +31,14 @@ _BUCKET_MICROS = {
 def localize_utc_text(text: Column, offset_hours: int = MARKET_UTC_OFFSET_HOURS) -> Column:
     """Parse ISO UTC text (``2024-12-31T18:30:00.000Z``) into local wall-clock time.
 
-    Any fraction of a second is accepted; text that is not a timestamp gives
-    null.  The trailing ``Z`` marks UTC, so the parsed wall clock is UTC and
+    Any fraction of a second is accepted; text without a full date and time
+    gives null.  The trailing ``Z`` marks UTC, so the parsed wall clock is UTC and
     the market offset is added to it.  Text with an explicit offset such as
     ``+07:00`` is first moved to UTC; both paths are independent of the
     session time zone.
     """
-    clean = F.trim(text)
+    trimmed = F.trim(text)
+    clean = F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"), trimmed)
     utc_wall = clean.try_cast("timestamp_ntz")
     has_offset = clean.rlike(r"[+-]\d{2}:?\d{2}$")
     instant_micros = F.unix_micros(clean.try_cast("timestamp"))

@@ -1,21 +1,15 @@
-"""Laying out per-ticker series for row-frame windows, small or hot.
+"""Laying out per-ticker series for row-frame windows.
 
-A window partitioned by ticker sorts each ticker's whole series in one task.
-That is right for a normal daily series, which grows by one row per trading
-day, but a ticker holding a large share of all rows would make one task do
-most of the work.  For such inputs the series is cut into chunks of a fixed
+A window partitioned by ticker would sort each ticker's whole series in one
+task, however long it is.  Series are therefore cut into chunks of a fixed
 number of rows, and each chunk also receives the ``halo`` rows that precede
-it (the longest frame's look-back), so every window partition is at most
-``chunk_rows + halo`` rows and the results are exactly those of the
-per-ticker window.
+it (the longest frame's look-back), so every window partition holds at most
+``chunk_rows + halo`` rows and the results are exactly those of a per-ticker
+window.
 
-The chunked layout numbers each row within its ticker without a per-ticker
-sort: a range partitioning on (ticker, order) splits a hot ticker across
-tasks, the sorted partitions are checkpointed to the shared checkpoint
-folder (so row positions stay fixed if tasks are retried), and each row's
-index is its position inside its partition plus the row counts of the
-ticker's earlier partitions, taken from a table with one row per
-(partition, ticker).
+A row's number in its series is its number within its period (such as the
+year) plus the rows of the ticker's earlier periods, which come from a table
+with one row per ticker and period.
 """
 
 from __future__ import annotations
@@ -25,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A ticker series longer than this many rows is windowed in chunks.
-DEFAULT_CHUNK_ROWS = 1_000_000
+# Rows of a series windowed together; a daily series of some 40 years fits one chunk.
+CHUNK_ROWS = 10_000
 
 PART = "_series_part"
 HALO = "_series_halo"
@@ -35,15 +29,13 @@ SEQ = "_series_seq"
 
 @dataclass
 class SeriesLayout:
-    """Rows with a window partition column and the order to window by."""
+    """Rows with a window partition column and their numbers within the series."""
 
     rows: DataFrame
-    order: list[Column]
-    chunked: bool
 
     def window(self):
         """The per-ticker window of this layout, before any frame is set."""
-        return Window.partitionBy("ticker", PART).orderBy(*self.order)
+        return Window.partitionBy("ticker", PART).orderBy(SEQ)
 
     def finish(self, df: DataFrame) -> DataFrame:
         """Drop halo copies and the layout's helper columns from a windowed result."""
@@ -51,64 +43,36 @@ class SeriesLayout:
         return df.filter(~F.col(HALO)).drop(*helpers)
 
 
-def largest_series(bars: DataFrame) -> int:
-    """Rows of the longest ticker series in ``bars`` (one scalar to the driver)."""
-    row = bars.groupBy("ticker").count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+def series_layout(
+    bars: DataFrame, order: list[Column], halo: int, chunk_rows: int | None = None, period: Column | None = None
+) -> SeriesLayout:
+    """Series cut into ``chunk_rows``-row chunks, each with ``halo`` preceding rows.
 
-
-def direct_layout(bars: DataFrame, order: list[Column]) -> SeriesLayout:
-    """One window partition per ticker."""
-    rows = bars.withColumn(PART, F.lit(0)).withColumn(HALO, F.lit(False))
-    return SeriesLayout(rows, order, chunked=False)
-
-
-def chunked_layout(bars: DataFrame, order: list[Column], halo: int, chunk_rows: int) -> SeriesLayout:
-    """Series cut into ``chunk_rows``-row chunks, each with ``halo`` preceding rows."""
+    ``period`` (the year of ``date`` by default) must not decrease along
+    ``order``, with nulls last.
+    """
+    chunk_rows = chunk_rows or CHUNK_ROWS
     if halo > chunk_rows:
         raise ValueError("halo must not exceed chunk_rows")
-    key = [F.col("ticker").asc_nulls_last(), *order]
-    # No fixed partition count: adaptive execution sizes the range partitions
-    # from the data, so they stay near its advisory size at any volume.
-    ranked = (
-        bars.repartitionByRange(*key)
-        .sortWithinPartitions(*key)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = ranked.groupBy("_pid", "ticker").agg(F.min("_mid").alias("_base"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("ticker").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("_pid").alias("_opid"),
-        F.col("ticker").alias("_oticker"),
-        "_base",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"),
+    dated = bars.withColumn("_period", F.year("date") if period is None else period)
+    earlier = Window.partitionBy("ticker").orderBy(F.col("_period").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        dated.groupBy("ticker", "_period")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            F.col("ticker").alias("_of_ticker"),
+            F.col("_period").alias("_of_period"),
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"),
+        )
     )
-    joined = ranked.join(
-        offsets, (ranked["_pid"] == offsets["_opid"]) & ranked["ticker"].eqNullSafe(offsets["_oticker"])
+    within = F.row_number().over(Window.partitionBy("ticker", "_period").orderBy(*order))
+    numbered = dated.withColumn("_within", within).join(
+        starts, F.col("ticker").eqNullSafe(F.col("_of_ticker")) & F.col("_period").eqNullSafe(F.col("_of_period"))
     )
-    seq = joined.withColumn(SEQ, F.col("_start") + F.col("_mid") - F.col("_base")).drop(
-        "_pid", "_mid", "_opid", "_oticker", "_base", "_start"
+    seq = numbered.withColumn(SEQ, F.col("_start") + F.col("_within") - 1).drop(
+        "_period", "_within", "_of_ticker", "_of_period", "_start"
     )
     chunk = F.floor(F.col(SEQ) / chunk_rows)
     in_tail = F.pmod(F.col(SEQ), F.lit(chunk_rows)) >= chunk_rows - halo
     parts_col = F.when(in_tail & F.lit(halo > 0), F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
-    rows = seq.withColumn(PART, F.explode(parts_col)).withColumn(HALO, F.col(PART) != chunk)
-    return SeriesLayout(rows, [F.col(SEQ)], chunked=True)
-
-
-def series_layout(bars: DataFrame, order: list[Column], halo: int, chunk_rows: int | None) -> SeriesLayout:
-    """The direct layout, or the chunked one when ``chunk_rows`` is given."""
-    if chunk_rows is None:
-        return direct_layout(bars, order)
-    return chunked_layout(bars, order, halo, chunk_rows)
-
-
-def chunk_rows_for(bars: DataFrame, limit: int = DEFAULT_CHUNK_ROWS) -> int | None:
-    """``limit`` when some ticker's series in ``bars`` is longer than it, else None.
-
-    The check reads only the ticker column and aggregates map-side; it is the
-    size check that decides whether a ticker's series may sit in one task.
-    """
-    return limit if largest_series(bars.select("ticker")) > limit else None
+    return SeriesLayout(seq.withColumn(PART, F.explode(parts_col)).withColumn(HALO, F.col(PART) != chunk))

@@ -1,12 +1,10 @@
 """Per-ticker time-series analyses: moving averages, crossovers, returns, lags.
 
 Each is a window over one ticker's bars in a total order (date, nulls last,
-then the values) with a frame counted in rows.  Windows that share the
-partitioning and order are planned as one sort and one window operator, so
-all frames of a query cost one shuffle.  With ``chunk_rows`` set, a ticker's
-series is windowed in chunks of that many rows plus the look-back the
-frames need (see ``layout``), so a ticker holding a large share of all rows
-is spread over many tasks; the results are the same.
+then the values) with a frame counted in rows.  A series is windowed
+in chunks of ``chunk_rows`` rows plus the look-back the frames need (see
+``layout``), so a ticker holding a large share of all rows is spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -125,7 +123,8 @@ def month_major_lag(bars: DataFrame, chunk_rows: int | None = None, ticker: str
     is deterministic.
     """
     order = [F.month("date").asc_nulls_last(), F.year("date").asc_nulls_last()] + _series_order()
-    layout = series_layout(_for_ticker(bars, ticker), order, 1, chunk_rows)
+    month_major = F.month("date") * 100_000 + F.year("date")
+    layout = series_layout(_for_ticker(bars, ticker), order, 1, chunk_rows, month_major)
     out = layout.rows.select(
         "ticker",
         "close",

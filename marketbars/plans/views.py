@@ -1,8 +1,9 @@
 """Publishing the saved liquidity views over the clean daily table.
 
-The views are defined by SQL text over the table's path, so every query on
-them re-reads the table's current files: they follow later loads and
-rebuilds without being re-published.
+The views are saved in the session's catalog, so other sessions see them too.
+They are defined by SQL text over the table's path, so every query on them
+reads the files that are there at that time.  A rebuild in another folder has
+to publish them again.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def publish_liquidity_views(
     names = LiquidityViews(f"{prefix}top_liquidity", f"{prefix}inactive_tickers", f"{prefix}illiquid_tickers")
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {names.top_liquidity} AS
+        CREATE OR REPLACE VIEW {names.top_liquidity} AS
         SELECT year, ticker FROM (
           SELECT year, ticker,
                  row_number() OVER (PARTITION BY year ORDER BY volume DESC NULLS FIRST, ticker ASC NULLS LAST) AS rank
@@ -60,14 +61,14 @@ def publish_liquidity_views(
     )
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {names.inactive_tickers} AS
+        CREATE OR REPLACE VIEW {names.inactive_tickers} AS
         SELECT ticker, max(date) AS date FROM {src} GROUP BY ticker
         HAVING max(date) IS NOT NULL AND max(date) <> (SELECT max(date) FROM {src})
         """
     )
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {names.illiquid_tickers} AS
+        CREATE OR REPLACE VIEW {names.illiquid_tickers} AS
         SELECT ticker, count(*) AS zero_volume_days FROM {src}
         WHERE volume = 0 AND date >= (SELECT max(date) FROM {src}) - INTERVAL {days} DAYS
         GROUP BY ticker HAVING count(*) >= {min_days}

@@ -67,32 +67,23 @@ INDEX_SNAPSHOT = T.StructType(
     ]
 )
 
-# JSON payload shapes.  Volume is read as the raw number text so that a value
-# written as 12300.0 can be checked for being whole before it becomes BIGINT.
+# JSON payload shapes.  Bars and their numbers are read as raw text first, so
+# one odd element does not spoil an answer, and a volume written as 12300.0 can
+# be checked for being whole before it becomes BIGINT.
 CORRUPT_FIELD = "_corrupt_record"
 
 PRICE_PAYLOAD = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
-        T.StructField(
-            "data",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("open", T.DoubleType()),
-                        T.StructField("high", T.DoubleType()),
-                        T.StructField("low", T.DoubleType()),
-                        T.StructField("close", T.DoubleType()),
-                        T.StructField("volume", T.StringType()),
-                        T.StructField("tradingDate", T.StringType()),
-                    ]
-                )
-            ),
-        ),
+        T.StructField("data", T.ArrayType(T.StringType())),
         T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 
+PRICE_BAR = T.StructType(
+    [T.StructField(name, T.StringType()) for name in ("open", "high", "low", "close", "volume", "tradingDate")]
+)
+
 DIRECTORY_PAYLOAD = T.StructType(
     [
         T.StructField("record_count", T.StringType()),

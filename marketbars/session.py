@@ -9,7 +9,6 @@ because a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,9 +57,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of job ``name`` under the shared root."""
+    """The path of a new folder for one run of job ``name`` under the shared root; its first writer creates it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/marketbars/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/marketbars/{name}-{uuid.uuid4().hex[:12]}"

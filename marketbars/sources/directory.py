@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars import schemas
+from marketbars.functions import one_json_value
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
 
@@ -24,7 +25,7 @@ def company_directory(pages: DataFrame) -> DataFrame:
     when it is not an integer); the first entry counts.  Tickers and names
     are kept exactly as given, null included.
     """
-    parsed = pages.select("page_id", "fetched_at", F.from_json("body", schemas.DIRECTORY_PAYLOAD, _JSON_OPTIONS).alias("p"))
+    parsed = pages.filter(one_json_value("body")).select("page_id", "fetched_at", F.from_json("body", schemas.DIRECTORY_PAYLOAD, _JSON_OPTIONS).alias("p"))
     listed = parsed.filter(F.col("p.ticker_info").isNotNull()).select(
         "page_id",
         "fetched_at",
@@ -54,8 +55,10 @@ def directory_refresh(pages: DataFrame) -> DataFrame:
 
 
 def _parsed_snapshots(snapshots: DataFrame) -> DataFrame:
-    is_array = F.json_array_length("body").isNotNull()
-    return snapshots.filter(is_array).select(
+    is_array = F.json_array_length("body").isNotNull() & one_json_value("body")
+    elements = F.from_json("body", "array<string>")
+    no_objects = F.exists(elements, lambda e: e.isNull() | ~F.coalesce(e.startswith("{"), F.lit(False)))
+    return snapshots.filter(is_array & ~no_objects).select(
         "snapshot_id", "fetched_at", F.from_json("body", schemas.MEMBERSHIP_PAYLOAD).alias("members")
     ).filter(F.col("members").isNotNull())
 

@@ -7,8 +7,8 @@ the caller lands the raw answers once and parses them later: a task that
 Spark re-runs fetches again, but nothing downstream reads the network.
 
 HTTP 429 answers are retried with exponential back-off up to
-``max_attempts``; any other failure is final for that request and shows up
-with a null body.
+``max_attempts``, and again after the task's other requests until a deadline;
+any other failure is final for that request and shows up with a null body.
 """
 
 from __future__ import annotations
@@ -79,31 +79,38 @@ def _fetch_partition(
     backoff: float,
     min_interval: float,
     sleep: Callable[[float], None],
+    deadline: float,
 ) -> Iterator[pd.DataFrame]:
-    last = 0.0
+    last, give_up = 0.0, time.monotonic() + deadline
     for batch in batches:
         rows = []
-        for request in batch.to_dict("records"):
-            for attempt in range(1, max_attempts + 1):
-                wait = last + min_interval - time.monotonic()
-                if wait > 0:
-                    sleep(wait)
-                last = time.monotonic()
-                status, body, error = transport(request, attempt)
-                rows.append(
-                    {
-                        "ticker": request.get("ticker"),
-                        "url": request.get("url"),
-                        "attempt": attempt,
-                        "status": status,
-                        "body": body,
-                        "error": error,
-                        "fetched_at": _market_now(),
-                    }
-                )
-                if status != RATE_LIMITED:
-                    break
-                sleep(backoff * (2 ** (attempt - 1)))
+        waiting = [(request, 0) for request in batch.to_dict("records")]
+        while waiting:
+            limited = []
+            for request, before in waiting:
+                for attempt in range(before + 1, before + max_attempts + 1):
+                    wait = last + min_interval - time.monotonic()
+                    if wait > 0:
+                        sleep(wait)
+                    last = time.monotonic()
+                    status, body, error = transport(request, attempt)
+                    rows.append(
+                        {
+                            "ticker": request.get("ticker"),
+                            "url": request.get("url"),
+                            "attempt": attempt,
+                            "status": status,
+                            "body": body,
+                            "error": error,
+                            "fetched_at": _market_now(),
+                        }
+                    )
+                    if status != RATE_LIMITED:
+                        break
+                    sleep(backoff * (2 ** (attempt - before - 1)))
+                else:
+                    limited.append((request, before + max_attempts))
+            waiting = limited if time.monotonic() < give_up else []
         out = pd.DataFrame(rows, columns=LANDED_ATTEMPT.fieldNames())
         out["attempt"] = out["attempt"].astype("Int32")
         out["status"] = out["status"].astype("Int32")
@@ -118,17 +125,20 @@ def fetch_payloads(
     partitions: int = 8,
     backoff: float = 0.1,
     sleep: Callable[[float], None] = time.sleep,
+    deadline: float = 3600.0,
 ) -> DataFrame:
     """Fetch every request of ``requests`` (ticker, url, ...) and return every attempt.
 
     ``rate`` is the overall number of requests per second; each of the
-    ``partitions`` tasks keeps to ``rate / partitions``.  Extra columns of
+    ``partitions`` tasks keeps to ``rate / partitions``.  A request that is
+    still rate limited after ``max_attempts`` attempts is tried again after
+    the others, until it is answered or the task is ``deadline`` seconds old.  Extra columns of
     ``requests`` are passed to the transport with the url.
     """
     transport = transport or HttpTransport()
     min_interval = partitions / rate if rate > 0 else 0.0
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _fetch_partition(batches, transport, max_attempts, backoff, min_interval, sleep)
+        return _fetch_partition(batches, transport, max_attempts, backoff, min_interval, sleep, deadline)
 
     return requests.repartition(partitions).mapInPandas(run, LANDED_ATTEMPT)

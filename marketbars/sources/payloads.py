@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars import schemas
-from marketbars.functions import localize_utc_text
+from marketbars.functions import localize_utc_text, one_json_value
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
 
@@ -34,7 +34,7 @@ def parse_price_answers(responses: DataFrame) -> DataFrame:
     fields have unexpected types; the object check re-reads only bodies the
     typed parse flagged as corrupt.
     """
-    payload = F.from_json("body", schemas.PRICE_PAYLOAD, _JSON_OPTIONS)
+    payload = F.from_json(F.when(one_json_value("body"), F.col("body")), schemas.PRICE_PAYLOAD, _JSON_OPTIONS)
     parsed = responses.withColumn("payload", payload)
     corrupt = F.col("payload").getField(schemas.CORRUPT_FIELD)
     is_object = (
@@ -51,12 +51,11 @@ def whole_number(text: Column) -> Column:
     return F.when(value == F.floor(value), value.try_cast("bigint"))
 
 
-def _bar_fields(bar: Column) -> list[Column]:
+def bar_fields(bar: Column) -> list[Column]:
+    """The typed columns of one element's text; null for one that is no object."""
+    bar = F.from_json(bar, schemas.PRICE_BAR)
     return [
-        bar.getField("open").alias("open"),
-        bar.getField("high").alias("high"),
-        bar.getField("low").alias("low"),
-        bar.getField("close").alias("close"),
+        *(bar.getField(price).try_cast("double").alias(price) for price in ("open", "high", "low", "close")),
         whole_number(bar.getField("volume")).alias("volume"),
         localize_utc_text(bar.getField("tradingDate")).alias("date"),
     ]
@@ -80,7 +79,7 @@ def explode_bars(responses: DataFrame) -> DataFrame:
         F.posexplode("payload.data").alias("position", "bar"),
     )
     return exploded.select(
-        "response_id", F.col("position").cast("int"), "ticker", *_bar_fields(F.col("bar"))
+        "response_id", F.col("position").cast("int"), "ticker", *bar_fields(F.col("bar"))
     )
 
 
@@ -92,7 +91,7 @@ def first_bar(responses: DataFrame) -> DataFrame:
     """
     parsed = _has_data(parse_price_answers(responses))
     first = F.get(F.col("payload.data"), 0)
-    return parsed.select("response_id", F.col("payload.ticker").alias("ticker"), *_bar_fields(first))
+    return parsed.select("response_id", F.col("payload.ticker").alias("ticker"), *bar_fields(first))
 
 
 def quarantine_payloads(responses: DataFrame) -> DataFrame:
@@ -146,11 +145,9 @@ def localize_time(responses: DataFrame) -> DataFrame:
     """Each bar's ISO UTC ``tradingDate`` text and its UTC+7 wall-clock time."""
     parsed = _has_data(parse_price_answers(responses))
     exploded = parsed.select("response_id", F.posexplode("payload.data").alias("position", "bar"))
-    return exploded.select(
-        "response_id",
-        F.col("position").cast("int"),
-        F.col("bar.tradingDate").alias("trading_date"),
-        localize_utc_text(F.col("bar.tradingDate")).alias("date"),
+    trading_date = F.from_json("bar", schemas.PRICE_BAR).getField("tradingDate")
+    return exploded.select("response_id", F.col("position").cast("int"), trading_date.alias("trading_date")).withColumn(
+        "date", localize_utc_text(F.col("trading_date"))
     )
 
 

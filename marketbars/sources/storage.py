@@ -141,13 +141,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, required: Ite
     """Read a CSV file with a header into ``schema``'s typed columns.
 
     The header is checked first: a file without every ``required`` column is
-    refused with an error.  Columns are bound by header name, in any order.
+    refused with an error.  Columns are bound by header name, in any order, and
+    reading fails if another file of the folder has a different header.
     """
     header = spark.read.options(**_CSV_READ, header="true").csv(path).columns
     missing = [c for c in required if c not in header]
     if missing:
         raise ValueError(f"{path}: header {header} lacks required column(s) {missing}")
-    raw = spark.read.options(**_CSV_READ, header="true").schema(
+    raw = spark.read.options(**_CSV_READ, header="true", enforceSchema="false").schema(
         T.StructType([T.StructField(c, T.StringType()) for c in header])
     ).csv(path)
     return schemas.conform(raw, schema)

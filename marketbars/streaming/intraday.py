@@ -48,15 +48,7 @@ def member_minute_bars(answers: DataFrame, members: DataFrame) -> DataFrame:
     minute = answers.filter(payloads.is_minute_poll(F.col("url")))
     usable = payloads.usable_answers(minute)
     first = F.get(F.col("payload.data"), 0)
-    bars = usable.select(
-        F.col("payload.ticker").alias("ticker"),
-        first.getField("open").alias("open"),
-        first.getField("high").alias("high"),
-        first.getField("low").alias("low"),
-        first.getField("close").alias("close"),
-        payloads.whole_number(first.getField("volume")).alias("volume"),
-        payloads.localize_utc_text(first.getField("tradingDate")).alias("date"),
-    )
+    bars = usable.select(F.col("payload.ticker").alias("ticker"), *payloads.bar_fields(first))
     current = members.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
     return bars.join(current, "ticker", "left_semi").select(*BAR_COLUMNS)
 

@@ -326,7 +326,7 @@ def test_fetch_retries_rate_limited_requests(spark):
 def test_fetch_stops_after_max_attempts(spark):
     reqs = spark.createDataFrame([("AAA", "u1")], schemas.REQUEST)
     landed = fetch_payloads(
-        reqs, _ScriptedTransport([429]), max_attempts=3, rate=0, partitions=1, sleep=lambda s: None
+        reqs, _ScriptedTransport([429]), max_attempts=3, rate=0, partitions=1, sleep=lambda s: None, deadline=0
     ).collect()
     assert [r.attempt for r in landed] == [1, 2, 3]
     assert all(r.body is None for r in landed)

@@ -12,7 +12,9 @@ def test_work_dirs_live_under_the_checkpoint_folder(spark):
     first = session.work_dir(spark, "job")
     second = session.work_dir(spark, "job")
     assert first != second
-    assert first.startswith(root) and os.path.isdir(first)
+    assert first.startswith(root) and not os.path.exists(first)
+    spark.range(1).write.parquet(first)
+    assert os.path.isdir(first)
 
 
 def test_command_line_lists_every_job():
