@@ -133,8 +133,9 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         columns=["number", "source", "source_size", "docs", "target"],
     )
     sources["mean"] = (sources.source_size / sources.docs.clip(lower=1)).clip(lower=1.0)
+    # One row for each source: small enough to broadcast, so a large source is not gathered in one task.
     names = spark.createDataFrame(sources[["number", "source"]].itertuples(index=False), "number long, named string")
-    numbered = sized.join(names, F.col("source").eqNullSafe(F.col("named"))).drop("source", "named")
+    numbered = sized.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("named"))).drop("source", "named")
     histogram = store(numbered.groupBy("number", "size").agg(F.count("*").alias("n")), "size-histogram")
 
     if sources.empty:
@@ -142,7 +143,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     else:
         tilted = spark.createDataFrame(solve_tilts(histogram, sources.drop(columns="source")))
     tilt = F.col("tilt") * F.col("size") / F.col("mean")
-    rated = numbered.join(tilted, "number").withColumn("rate", F.least(F.exp(F.least(tilt, F.lit(50.0))), F.lit(float(MAX_COPIES))))
+    rated = numbered.join(F.broadcast(tilted), "number").withColumn("rate", F.least(F.exp(F.least(tilt, F.lit(50.0))), F.lit(float(MAX_COPIES))))
     groups = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("docs") / GROUP_DOCS))
     columns = "doc_id long, size long, source_size long, target double, rate double"
     rounded = (
