@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars import schemas
-from marketbars.operators import clean, liquidity, resample, series, stats
-from marketbars.plans import backfill, history, views
+from marketbars.operators import clean, coverage, liquidity, resample, series, stats
+from marketbars.plans import backfill, bar_store, history, listings, views
 from marketbars.plans import daily as daily_plan
 from marketbars.session import work_dir
 from marketbars.sources import directory, payloads, requests, storage
 from marketbars.sources.tables import daily_bars, intraday_bars, read_table, table_path
 from marketbars.streaming import daily as daily_stream
-from marketbars.streaming import intraday
+from marketbars.streaming import board, intraday
 from marketbars.streaming.sources import read_stream
 
 
@@ -32,7 +32,8 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clean.dedup_bars(daily_bars(spark, root))
 
 
-def _companies(spark: SparkSession, root: str) -> DataFrame:
+def companies(spark: SparkSession, root: str) -> DataFrame:
+    """The current company list."""
     return directory.directory_refresh(read_table(spark, root, "directory_pages"))
 
 
@@ -50,7 +51,7 @@ def top_liquidity(spark: SparkSession, root: str) -> DataFrame:
 
 def top_liquidity_named(spark: SparkSession, root: str) -> DataFrame:
     """``top_liquidity`` with company names from the latest directory pages."""
-    return liquidity.top_liquidity_named(_clean(spark, root), _companies(spark, root))
+    return liquidity.top_liquidity_named(_clean(spark, root), companies(spark, root))
 
 
 def inactive_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +165,21 @@ def month_major_lag(spark: SparkSession, root: str) -> DataFrame:
     return series.month_major_lag(_clean(spark, root))
 
 
+def crossover_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The bars where a ticker's crossover turns to buy or sell."""
+    return series.crossover_signals(_clean(spark, root))
+
+
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Growth from trading on the crossover against holding, per ticker, over the repaired history."""
+    return series.crossover_backtest(clean_history_rows(spark, root))
+
+
+def volume_check(spark: SparkSession, root: str) -> DataFrame:
+    """Volume from minute bars against the daily bar, per ticker and day."""
+    return coverage.volume_check(intraday_bars(spark, root), daily_bars(spark, root))
+
+
 def session_filter(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars inside the trading sessions."""
     return series.session_filter(intraday_bars(spark, root))
@@ -273,6 +289,11 @@ def quarantine_payloads(spark: SparkSession, root: str) -> DataFrame:
     return payloads.quarantine_payloads(_responses(spark, root))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed price answers per day, kind of request and reason, with their share of all answers."""
+    return payloads.quarantine_summary(_responses(spark, root))
+
+
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How each landed request went: attempts, rate limits, last status, loaded, reason."""
     return payloads.request_outcomes(_responses(spark, root))
@@ -359,16 +380,16 @@ def csv_bar_append(spark: SparkSession, root: str) -> DataFrame:
 def directory_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The current company list, saved as a CSV snapshot and read back through the header check."""
     path = f"{work_dir(spark, 'directory_refresh')}/companies"
-    storage.csv_overwrite(_companies(spark, root), path)
+    storage.csv_overwrite(companies(spark, root), path)
     return storage.csv_scan(spark, path, schemas.COMPANY, required=("ticker",))
 
 
 def csv_snapshot_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Write the company snapshot twice to one folder; only the latest write remains."""
     path = f"{work_dir(spark, 'csv_snapshot_overwrite')}/companies"
-    companies = _companies(spark, root)
-    storage.csv_overwrite(companies, path)
-    storage.csv_overwrite(companies, path)
+    listed = companies(spark, root)
+    storage.csv_overwrite(listed, path)
+    storage.csv_overwrite(listed, path)
     return storage.csv_scan(spark, path, schemas.COMPANY, required=("ticker",))
 
 
@@ -410,7 +431,7 @@ def daily_requests(
     spark: SparkSession, root: str, base_url: str = API_BASE_URL, as_of: str = DAILY_LOAD_AS_OF
 ) -> DataFrame:
     """One daily-bar request per listed company for the load at ``as_of``."""
-    return requests.daily_requests(_companies(spark, root), base_url, as_of)
+    return requests.daily_requests(companies(spark, root), base_url, as_of)
 
 
 def intraday_requests(
@@ -421,6 +442,23 @@ def intraday_requests(
     return requests.intraday_requests(members, base_url, as_of)
 
 
+def refill_requests(spark: SparkSession, root: str, base_url: str = API_BASE_URL) -> DataFrame:
+    """The gaps in each ticker's daily history after all loads, with the request that fills each."""
+    answers = _responses(spark, root)
+    loads = (payloads.backfill_bars(answers), daily_plan.daily_answer_bars(answers))
+    return requests.refill_requests(coverage.history_gaps(daily_bars(spark, root), *loads), base_url)
+
+
+# Reference SQL (DuckDB) for ``refill_requests``.
+REFILL_REQUESTS_SQL = f"""
+SELECT *, '{API_BASE_URL}/bars-long-term?resolution=D&ticker=' || ticker || '&type=stock&to='
+          || CAST(epoch(CAST(last_day AS TIMESTAMP) + INTERVAL 14 HOUR) AS BIGINT) || '&countBack=' || n_days AS url
+FROM ({coverage.history_gaps_sql(f"""
+  SELECT ticker, date FROM daily_bars UNION ALL SELECT ticker, date FROM ({backfill.BACKFILL_HISTORY_SQL})
+  UNION ALL SELECT ticker, date FROM ({daily_plan.DAILY_LOAD_SQL})""")})
+"""
+
+
 # Backfill and daily load -------------------------------------------------------
 
 
@@ -449,6 +487,23 @@ def daily_load(spark: SparkSession, root: str) -> DataFrame:
     return daily_stream.loaded_bars(spark, tables)
 
 
+def history_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """Bring stored bars, backfill and daily answers into one raw table and rebuild the clean table from it."""
+    out = work_dir(spark, "history_upkeep")
+    tables = backfill.backfill_tables(out)
+    answers = _responses(spark, root)
+    bar_store.append_load(daily_bars(spark, root), tables, "stored")
+    backfill.load_backfill(answers, tables)
+    bar_store.load_daily_answers(answers, tables)
+    return bar_store.rebuild(spark, tables, read_table(spark, root, "price_fixes"), f"{out}/clean", "marketbars_upkeep_")
+
+
+def listing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the answers of both listing services, refresh both lists and return every change to them."""
+    pages, snapshots = (read_table(spark, root, name) for name in ("directory_pages", "index_snapshots"))
+    return listings.ingest_listings(pages, snapshots, work_dir(spark, "listing_ingest"))
+
+
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
     """Raw daily rows stacked with the bars of a daily load, matched by column name."""
     return clean.union_batches(daily_bars(spark, root), daily_load_rows(spark, root))
@@ -497,6 +552,16 @@ def intraday_stream_bars_5m(spark: SparkSession, root: str) -> DataFrame:
     return intraday.current_bars(emitted, intraday_bars(spark, root), watermark)
 
 
+def index_board(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the minute bars into the board's store and show the board."""
+    out = work_dir(spark, "index_board")
+    bars = read_stream(spark, table_path(root, "intraday_bars"), schemas.BAR)
+    board.stream_board(bars, f"{out}/minutes", f"{out}/checkpoint", {"availableNow": True}).awaitTermination()
+    minutes = storage.read_or_empty(spark, f"{out}/minutes", schemas.BAR)
+    members = directory.index_refresh(read_table(spark, root, "index_snapshots"))
+    return board.index_board(minutes, daily_bars(spark, root), members)
+
+
 def publish_liquidity_views(spark: SparkSession, root: str) -> DataFrame:
     """Save the clean table and publish the three liquidity views over it; return the top-30 view."""
     path = f"{work_dir(spark, 'publish_liquidity_views')}/clean"

@@ -236,8 +236,11 @@ FROM (SELECT DISTINCT ticker, open, high, low, close, volume, date FROM daily_ba
 JOIN price_fixes f ON f.ticker = b.ticker AND b.date BETWEEN f.start_date AND f.end_date
 """
 
-CLEAN_HISTORY_SQL = f"""
-WITH b AS (SELECT DISTINCT ticker, open, high, low, close, volume, date FROM daily_bars), {_APPLIED_FIXES_SQL},
+
+def clean_history_sql(bars: str = "daily_bars") -> str:
+    """Reference SQL (DuckDB) for the clean table rebuilt from the raw rows of ``bars``."""
+    return f"""
+WITH b AS (SELECT DISTINCT ticker, open, high, low, close, volume, date FROM {bars}), {_APPLIED_FIXES_SQL},
 fixed AS (
   SELECT b.ticker, b.open, b.high, b.low, coalesce(a.close, b.close) AS close, b.volume, b.date
   FROM b LEFT JOIN applied a ON a.ticker = b.ticker AND b.date BETWEEN a.start_date AND a.end_date
@@ -246,6 +249,9 @@ fixed AS (
 SELECT *, ticker || strftime(date, '%Y%m%d') AS transaction_id FROM fixed
 """
 
+
+CLEAN_HISTORY_SQL = clean_history_sql()
+
 CLEAN_HISTORY_CONFLICTS_SQL = f"""
 WITH b AS (SELECT DISTINCT ticker, open, high, low, close, volume, date FROM daily_bars), {_APPLIED_FIXES_SQL},
 fixed AS (

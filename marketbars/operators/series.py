@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars import schemas
 from marketbars.functions import percent_text, round2, safe_ratio
-from marketbars.operators.layout import HALO, series_layout
+from marketbars.operators.layout import HALO, PART, SEQ, series_layout
 
 # Sort keys that make the order of distinct bars total within a ticker.
 _SERIES_KEYS = ["date", "close", "volume", "open", "high", "low"]
+# Means of equal prices may differ by this share through rounding.
+MEAN_TOLERANCE = 1e-10
 
 
 def _series_order() -> list[Column]:
@@ -42,7 +45,8 @@ def moving_average(
 
 
 def _crossover(bars: DataFrame, fast: int, slow: int, chunk_rows: int | None) -> DataFrame:
-    layout = series_layout(bars, _series_order(), max(fast, slow) - 1, chunk_rows)
+    """Both averages, ``position`` and the ``position_before`` of the row before, for every bar."""
+    layout = series_layout(bars, _series_order(), max(fast, slow), chunk_rows)
     w = layout.window()
     fast_col, slow_col = f"sma_{fast}_days", f"sma_{slow}_days"
     out = layout.rows.select(
@@ -50,13 +54,15 @@ def _crossover(bars: DataFrame, fast: int, slow: int, chunk_rows: int | None) ->
         "close",
         "date",
         *_SERIES_KEYS[2:],
+        PART,
+        SEQ,
         HALO,
         F.avg("close").over(w.rowsBetween(1 - fast, 0)).alias(fast_col),
         F.avg("close").over(w.rowsBetween(1 - slow, 0)).alias(slow_col),
     )
-    return layout.finish(out).withColumn(
-        "position", F.when(F.col(fast_col) > F.col(slow_col), 1).otherwise(0).cast("int")
-    )
+    above = F.col(fast_col) - F.col(slow_col) > MEAN_TOLERANCE * F.abs(slow_col)
+    placed = out.withColumn("position", F.when(above, 1).otherwise(0).cast("int"))
+    return layout.finish(placed.withColumn("position_before", F.lag("position").over(w)))
 
 
 def sma_crossover(
@@ -64,8 +70,8 @@ def sma_crossover(
 ) -> DataFrame:
     """Fast and slow moving averages of close and a position flag for every bar.
 
-    ``position`` is 1 when the fast mean is strictly above the slow one, else
-    0 (also while either is null).
+    ``position`` is 1 when the fast mean is above the slow one by more than
+    floating-point error, else 0 (also while either is null).
     """
     out = _crossover(_for_ticker(bars, ticker), fast, slow, chunk_rows)
     return out.select("ticker", "close", "date", f"sma_{fast}_days", f"sma_{slow}_days", "position")
@@ -94,6 +100,51 @@ def sma_crossover_latest(
     )
 
 
+def crossover_signals(bars: DataFrame, fast: int = 43, slow: int = 130, chunk_rows: int | None = None) -> DataFrame:
+    """The bars where a ticker's crossover position changes, as ``buy`` or ``sell`` signals.
+
+    A ticker's first bar gives no signal, so signals alternate and start with ``buy``.
+    """
+    changed = _crossover(bars, fast, slow, chunk_rows).where("position <> position_before")
+    signal = F.when(F.col("position") == 1, "buy").otherwise("sell").alias("signal")
+    return changed.select("ticker", "date", "close", f"sma_{fast}_days", f"sma_{slow}_days", signal)
+
+
+def crossover_backtest(bars: DataFrame, fast: int = 43, slow: int = 130, chunk_rows: int | None = None) -> DataFrame:
+    """What trading on the crossover would have earned per ticker, against holding the share.
+
+    A trade buys at a ``buy`` signal's close and sells at the next signal's,
+    or at the ticker's last close.  Growth is selling over buying price,
+    multiplied over all trades (1 without trades); costs are ignored.  Bars
+    without ticker, date or a positive close are left out.
+    """
+    priced = schemas.as_bars(bars).where("ticker IS NOT NULL AND date IS NOT NULL AND close > 0")
+    signals = _crossover(priced, fast, slow, chunk_rows).where("position <> position_before")
+    layout = series_layout(signals.select("ticker", *_SERIES_KEYS, "position"), _series_order(), 1, chunk_rows)
+    bought = F.lag("close").over(layout.window())
+    numbered = F.col(SEQ).alias("number")
+    paired = layout.finish(layout.rows.select("ticker", "close", "position", HALO, numbered, bought.alias("bought")))
+    gain = F.when(F.col("position") == 0, F.col("close") / F.col("bought"))
+    trades = paired.groupBy("ticker").agg(
+        F.count(gain).alias("closed"),
+        F.count_if((F.col("position") == 0) & (F.col("close") > F.col("bought"))).alias("won"),
+        F.product(gain).alias("growth"),
+        F.max(F.struct("number", "position", "close")).alias("latest"),
+    )
+    ends = priced.groupBy("ticker").agg(
+        F.min(F.struct("date", "close")).alias("first"), F.max(F.struct("date", "close")).alias("last")
+    )
+    is_open = F.coalesce(F.col("latest.position") == 1, F.lit(False))
+    open_gain = F.when(is_open, F.col("last.close") / F.col("latest.close"))
+    return ends.join(trades, "ticker", "left").select(
+        "ticker",
+        (F.coalesce("closed", F.lit(0)) + is_open.cast("bigint")).alias("trades"),
+        (F.coalesce("won", F.lit(0)) + (is_open & (F.col("last.close") > F.col("latest.close"))).cast("bigint")).alias("wins"),
+        (F.coalesce("growth", F.lit(1.0)) * F.coalesce(open_gain, F.lit(1.0))).alias("strategy_growth"),
+        (F.col("last.close") / F.col("first.close")).alias("hold_growth"),
+    )
+
+
 def daily_returns(
     bars: DataFrame, chunk_rows: int | None = None, ticker: str | None = None, log_base: float = 10
 ) -> DataFrame:
@@ -180,20 +231,29 @@ SELECT ticker, close, date, volume, open, high, low,
 FROM {_DISTINCT}
 """
 
+_ABOVE_SQL = f"sma_43_days - sma_130_days > {MEAN_TOLERANCE} * abs(sma_130_days)"
+
 SMA_CROSSOVER_SQL = f"""
 SELECT ticker, close, date, sma_43_days, sma_130_days,
-       CAST(CASE WHEN sma_43_days > sma_130_days THEN 1 ELSE 0 END AS INTEGER) AS position
+       CAST(CASE WHEN {_ABOVE_SQL} THEN 1 ELSE 0 END AS INTEGER) AS position
 FROM ({_CROSSOVER_SQL})
 """
 
 SMA_CROSSOVER_LATEST_SQL = f"""
 SELECT ticker, close, date, sma_43_days, sma_130_days, position FROM (
-  SELECT *, CAST(CASE WHEN sma_43_days > sma_130_days THEN 1 ELSE 0 END AS INTEGER) AS position,
+  SELECT *, CAST(CASE WHEN {_ABOVE_SQL} THEN 1 ELSE 0 END AS INTEGER) AS position,
          row_number() OVER (PARTITION BY ticker ORDER BY {_NEWEST_FIRST_SQL}) AS rn
   FROM ({_CROSSOVER_SQL}))
 WHERE rn <= 15
 """
 
+CROSSOVER_SIGNALS_SQL = f"""
+SELECT ticker, date, close, sma_43_days, sma_130_days, CASE WHEN position = 1 THEN 'buy' ELSE 'sell' END AS signal
+FROM (SELECT *, lag(position) OVER (PARTITION BY ticker ORDER BY {_SERIES_ORDER_SQL}) AS before
+      FROM (SELECT *, CASE WHEN {_ABOVE_SQL} THEN 1 ELSE 0 END AS position FROM ({_CROSSOVER_SQL})))
+WHERE position <> before
+"""
+
 DAILY_RETURNS_SQL = f"""
 SELECT ticker, date, close, previous_close,
        {_round2_sql('log10(r)')} AS log_returns,

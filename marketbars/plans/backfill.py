@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from marketbars import schemas
 from marketbars.sources import payloads, requests
 from marketbars.sources.fetch import Transport, fetch_payloads
+from marketbars.sources.storage import read_or_empty
 
 LEDGER = T.StructType([T.StructField("url", T.StringType()), T.StructField("load", T.StringType())])
+LANDED = T.StructType([*schemas.BAR_RESPONSE.fields, T.StructField("attempt", T.IntegerType())])
 COMMITS = T.StructType([T.StructField("load", T.StringType())])
 
 
@@ -50,7 +52,7 @@ def land_answers(attempts: DataFrame, landed: str) -> None:
     """Append fetched attempts to the landed-answer table, each with a stable id."""
     rid = F.xxhash64("url", "attempt", "fetched_at", "status", "body", "error")
     attempts.select(
-        rid.alias("response_id"), "ticker", "url", "status", "body", "error", "fetched_at"
+        rid.alias("response_id"), "ticker", "url", "status", "body", "error", "fetched_at", "attempt"
     ).write.mode("append").parquet(landed)
 
 
@@ -64,32 +66,40 @@ def failed_requests(answers: DataFrame) -> DataFrame:
     return reasons.join(latest.select(F.col("k.response_id").alias("response_id")), "response_id", "left_semi")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def read_landed(spark: SparkSession, landed: str) -> DataFrame:
+    """All landed attempts, each with its number."""
+    return read_or_empty(spark, landed, LANDED)
 
 
 def committed_loads(spark: SparkSession, tables: BackfillTables) -> DataFrame:
     """Ids of the load runs that finished."""
-    return _read_or_empty(spark, tables.commits, COMMITS).distinct()
+    return read_or_empty(spark, tables.commits, COMMITS).distinct()
 
 
 def loaded_urls(spark: SparkSession, tables: BackfillTables) -> DataFrame:
     """Request urls whose bars a finished run appended."""
-    ledger = _read_or_empty(spark, tables.ledger, LEDGER)
+    ledger = read_or_empty(spark, tables.ledger, LEDGER)
     return ledger.join(committed_loads(spark, tables), "load", "left_semi").select("url")
 
 
 def read_backfilled(spark: SparkSession, tables: BackfillTables) -> DataFrame:
     """The raw bars of finished load runs, with the bar columns."""
     raw_schema = T.StructType(schemas.BAR.fields + [T.StructField("load", T.StringType())])
-    raw = _read_or_empty(spark, tables.raw, raw_schema)
+    raw = read_or_empty(spark, tables.raw, raw_schema)
     return schemas.as_bars(raw.join(committed_loads(spark, tables), "load", "left_semi"))
 
 
+def write_load(bars: DataFrame, tables: BackfillTables, load: str) -> None:
+    """Write ``bars`` as load ``load`` of the raw table, then its commit marker.
+
+    The rows' own folder name is new at every try, so a try that stopped
+    half-way is never counted, even when the same load is written again.
+    """
+    attempt = f"{load}.{uuid.uuid4().hex}"
+    bars.withColumn("load", F.lit(attempt)).write.mode("append").partitionBy("load").parquet(tables.raw)
+    bars.sparkSession.createDataFrame([(attempt,)], COMMITS).write.mode("append").parquet(tables.commits)
+
+
 def load_backfill(answers: DataFrame, tables: BackfillTables) -> str:
     """Parse landed backfill answers not loaded before and append their bars; return the run id.
 
@@ -120,10 +130,11 @@ def run_backfill(
     rate: float = 10.0,
     as_of=None,
 ) -> DataFrame:
-    """Request, fetch, land and load every company's daily history up to ``end``."""
+    """Request, fetch, land and load the daily history up to ``end`` of every company not loaded before."""
+    spark = companies.sparkSession
     reqs = requests.history_requests(companies, base_url, "D", end, count_back, as_of)
+    reqs = reqs.join(loaded_urls(spark, tables), "url", "left_anti")
     land_answers(fetch_payloads(reqs, transport, max_attempts=max_attempts, rate=rate), tables.landed)
-    spark = companies.sparkSession
     load_backfill(spark.read.schema(schemas.BAR_RESPONSE).parquet(tables.landed), tables)
     return read_backfilled(spark, tables)
 

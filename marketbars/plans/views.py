@@ -1,9 +1,9 @@
 """Publishing the saved liquidity views over the clean daily table.
 
 The views are saved in the session's catalog, so other sessions see them too.
-They are defined by SQL text over the table's path, so every query on them
-reads the files that are there at that time.  A rebuild in another folder has
-to publish them again.
+They read the ``clean_bars`` view, which names the folder of the current clean
+table, so every query on them reads the files that are there at that time.
+After a rebuild in another folder, publishing again moves all of them to it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from marketbars import schemas
+
 
 @dataclass
 class LiquidityViews:
@@ -27,6 +29,11 @@ def _source(path: str) -> str:
     return f"parquet.`{escaped}`"
 
 
+def has_ids(spark: SparkSession, clean_table: str) -> bool:
+    """Whether the bars at ``clean_table`` carry transaction ids."""
+    return "transaction_id" in spark.read.parquet(clean_table).columns
+
+
 def publish_liquidity_views(
     spark: SparkSession,
     clean_table: str,
@@ -45,7 +52,9 @@ def publish_liquidity_views(
     * illiquid tickers: at least ``min_days`` zero-volume bars within ``days``
       of the latest date.
     """
-    src = _source(clean_table)
+    src = f"{prefix}clean_bars"
+    columns = ", ".join(schemas.CLEAN_BAR.fieldNames() if has_ids(spark, clean_table) else schemas.BAR_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {src} AS SELECT {columns} FROM {_source(clean_table)}")
     names = LiquidityViews(f"{prefix}top_liquidity", f"{prefix}inactive_tickers", f"{prefix}illiquid_tickers")
     spark.sql(
         f"""

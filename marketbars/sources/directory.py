@@ -18,6 +18,12 @@ from marketbars.functions import one_json_value
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
 
 
+def usable_pages(pages: DataFrame) -> DataFrame:
+    """Directory pages with a list of companies: page_id, fetched_at and the parsed body ``p``."""
+    body = F.from_json("body", schemas.DIRECTORY_PAYLOAD, _JSON_OPTIONS).alias("p")
+    return pages.where(one_json_value("body")).select("page_id", "fetched_at", body).where("p.ticker_info IS NOT NULL")
+
+
 def company_directory(pages: DataFrame) -> DataFrame:
     """One row per listed entry of every parsable page: page_id, position, ticker, company.
 
@@ -25,8 +31,7 @@ def company_directory(pages: DataFrame) -> DataFrame:
     when it is not an integer); the first entry counts.  Tickers and names
     are kept exactly as given, null included.
     """
-    parsed = pages.filter(one_json_value("body")).select("page_id", "fetched_at", F.from_json("body", schemas.DIRECTORY_PAYLOAD, _JSON_OPTIONS).alias("p"))
-    listed = parsed.filter(F.col("p.ticker_info").isNotNull()).select(
+    listed = usable_pages(pages).select(
         "page_id",
         "fetched_at",
         F.trim(F.col("p.record_count")).try_cast("int").alias("record_count"),
@@ -54,7 +59,8 @@ def directory_refresh(pages: DataFrame) -> DataFrame:
     return entries.groupBy("ticker").agg(F.max_by("company", latest).alias("company"))
 
 
-def _parsed_snapshots(snapshots: DataFrame) -> DataFrame:
+def usable_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Membership answers that are an array of objects: snapshot_id, fetched_at, members."""
     is_array = F.json_array_length("body").isNotNull() & one_json_value("body")
     elements = F.from_json("body", "array<string>")
     no_objects = F.exists(elements, lambda e: e.isNull() | ~F.coalesce(e.startswith("{"), F.lit(False)))
@@ -65,7 +71,7 @@ def _parsed_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def index_members(snapshots: DataFrame) -> DataFrame:
     """One row per listed symbol of every parsable snapshot, with its position."""
-    exploded = _parsed_snapshots(snapshots).select(
+    exploded = usable_snapshots(snapshots).select(
         "snapshot_id", F.posexplode("members").alias("position", "m")
     )
     return exploded.select("snapshot_id", F.col("position").cast("int"), F.col("m.symbol").alias("ticker"))
@@ -77,7 +83,7 @@ def index_refresh(snapshots: DataFrame) -> DataFrame:
     The latest snapshot (by fetch time, then id) is found by a scalar
     aggregate, so only that snapshot's members are expanded.
     """
-    parsed = _parsed_snapshots(snapshots)
+    parsed = usable_snapshots(snapshots)
     latest = parsed.agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("k")).select("k.snapshot_id").scalar()
     members = parsed.filter(F.col("snapshot_id") == latest).select(F.explode("members").alias("m"))
     return members.select(F.col("m.symbol").alias("ticker")).filter(F.col("ticker").isNotNull()).distinct()

@@ -13,7 +13,7 @@ a JSON object at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars import schemas
@@ -101,13 +101,17 @@ def quarantine_payloads(responses: DataFrame) -> DataFrame:
     ``missing_field`` (no ticker or no ``data`` array).  Status is ignored.
     """
     return (
-        parse_price_answers(responses)
-        .withColumn("reason", _failure_reason())
+        with_reason(responses)
         .filter(F.col("reason").isNotNull())
         .select("response_id", "ticker", "url", "reason")
     )
 
 
+def with_reason(responses: DataFrame) -> DataFrame:
+    """``parse_price_answers`` plus the ``reason`` an answer gives no bars, null for a usable one."""
+    return parse_price_answers(responses).withColumn("reason", _failure_reason())
+
+
 def _failure_reason() -> Column:
     return (
         F.when(F.col("body").isNull(), F.lit("fetch_failed"))
@@ -119,6 +123,37 @@ def _failure_reason() -> Column:
     )
 
 
+def request_kind(url: Column) -> Column:
+    """``minute``, ``daily``, ``history`` or ``other``, by the url's resolution and bar count."""
+    resolution, count_back = (F.regexp_extract(url, rf"[?&]{name}=([^&#]*)", 1) for name in ("resolution", "countBack"))
+    return (
+        F.when(resolution == "1", "minute")
+        .when((resolution == "D") & (count_back == "1"), "daily")
+        .when(resolution == "D", "history")
+        .otherwise("other")
+    )
+
+
+def quarantine_summary(responses: DataFrame) -> DataFrame:
+    """Failed answers per day, kind of request and reason, with their share of all answers.
+
+    Every landed attempt counts.  All answers are counted once per day, kind
+    and reason; the totals are then summed over those few groups.
+    """
+    day = F.col("fetched_at").cast("date").alias("day")
+    counts = (
+        parse_price_answers(responses)
+        .groupBy(day, request_kind(F.col("url")).alias("kind"), _failure_reason().alias("reason"))
+        .agg(F.count(F.lit(1)).alias("failed"))
+    )
+    answers = F.sum("failed").over(Window.partitionBy("day", "kind"))
+    return (
+        counts.withColumn("answers", answers)
+        .where("reason IS NOT NULL")
+        .withColumn("error_rate", F.col("failed") / F.col("answers"))
+    )
+
+
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """One row per request (ticker, url): how its fetch went.
 
@@ -220,6 +255,19 @@ WHERE body IS NULL OR kind IS DISTINCT FROM 'OBJECT' OR body_ticker IS NULL
    OR data_kind IS DISTINCT FROM 'ARRAY'
 """
 
+QUARANTINE_SUMMARY_SQL = f"""
+WITH kinds AS (
+  SELECT response_id, CAST(fetched_at AS DATE) AS day,
+         CASE WHEN regexp_matches(url, '[?&]resolution=1(&|#|$)') THEN 'minute'
+              WHEN NOT regexp_matches(url, '[?&]resolution=D(&|#|$)') THEN 'other'
+              WHEN regexp_matches(url, '[?&]countBack=1(&|#|$)') THEN 'daily' ELSE 'history' END AS kind
+  FROM bar_responses
+), totals AS (SELECT day, kind, count(*) AS answers FROM kinds GROUP BY ALL)
+SELECT day, kind, reason, count(*) AS failed, answers, count(*) / answers AS error_rate
+FROM ({QUARANTINE_PAYLOADS_SQL}) JOIN kinds USING (response_id) JOIN totals USING (day, kind)
+GROUP BY day, kind, reason, answers
+"""
+
 REQUEST_OUTCOMES_SQL = f"""
 WITH reasons AS (
   SELECT r.*, q.reason FROM bar_responses r

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.timecols import MARKET_UTC_OFFSET_HOURS
+from marketbars.functions.timecols import MARKET_UTC_OFFSET_HOURS, epoch_seconds_local
 
 # Resolutions served by the intraday endpoint; every other one by the long-term endpoint.
 INTRADAY_RESOLUTIONS = ("1", "5", "10", "30", "60")
@@ -41,11 +41,11 @@ def _as_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
-def request_url(base_url: str, endpoint: str, resolution: str, ticker, to: int, count_back: int):
-    """The url column for ``ticker`` (a column) with fixed parameters."""
+def request_url(base_url: str, endpoint: str, resolution: str, ticker: Column, to: Column | int, count_back: Column | int) -> Column:
+    """The url column for ``ticker``; ``to`` and ``count_back`` are columns or fixed numbers."""
     prefix = f"{base_url.rstrip('/')}/{endpoint}?resolution={resolution}&ticker="
-    suffix = f"&type=stock&to={to}&countBack={count_back}"
-    return F.concat(F.lit(prefix), ticker, F.lit(suffix))
+    to, count_back = (v.cast("string") if isinstance(v, Column) else F.lit(str(v)) for v in (to, count_back))
+    return F.concat(F.lit(prefix), ticker, F.lit("&type=stock&to="), to, F.lit("&countBack="), count_back)
 
 
 def _distinct_tickers(df: DataFrame) -> DataFrame:
@@ -99,6 +99,13 @@ def daily_requests(companies: DataFrame, base_url: str, as_of) -> DataFrame:
     )
 
 
+def refill_requests(gaps: DataFrame, base_url: str) -> DataFrame:
+    """``gaps`` (ticker, first_day, last_day, n_days) with the request that fetches each gap's bars."""
+    cutoff = F.col("last_day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(DAILY_CUTOFF.hour))
+    url = request_url(base_url, LONG_TERM_ENDPOINT, "D", F.col("ticker"), epoch_seconds_local(cutoff), F.col("n_days"))
+    return gaps.withColumn("url", url)
+
+
 def poll_time(as_of) -> dt.datetime:
     """The poll's cut-off: ``as_of`` with its seconds set to 49."""
     return _as_datetime(as_of).replace(second=POLL_SECOND, microsecond=0)

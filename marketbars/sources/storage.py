@@ -40,7 +40,8 @@ _CSV_READ = {
 CLUSTERED_BAR = T.StructType(schemas.BAR.fields + [T.StructField("year", T.IntegerType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -55,7 +56,7 @@ def table_append(bars: DataFrame, path: str, schema: T.StructType = schemas.BAR)
     declared schema even before the first rows arrive.
     """
     spark = bars.sparkSession
-    if not _exists(spark, path):
+    if not exists(spark, path):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     schemas.conform(bars, schema).write.mode("append").parquet(path)
 
@@ -65,6 +66,17 @@ def read_bar_table(spark: SparkSession, path: str, schema: T.StructType = schema
     return spark.read.schema(schema).parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows when nothing was written there yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the ``rows`` whose ``keys`` the table at ``path`` does not hold yet."""
+    stored = read_or_empty(rows.sparkSession, path, rows.schema).select(*keys)
+    table_append(rows.join(stored, keys, "left_anti"), path, rows.schema)
+
+
 def write_clustered(bars: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write bars partitioned by year and clustered by ticker and date.
 

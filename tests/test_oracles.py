@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from marketbars import catalog
-from marketbars.operators import clean, liquidity, resample, series, stats
-from marketbars.plans import backfill, daily, views
+from marketbars.operators import clean, coverage, liquidity, resample, series, stats
+from marketbars.plans import backfill, bar_store, daily, views
 from marketbars.sources import directory, payloads, requests, storage
-from marketbars.streaming import intraday
+from marketbars.streaming import board, intraday
 from tests.support import assert_same_rows, duckdb_result
 
 ORACLES = {
@@ -90,6 +90,12 @@ ORACLES = {
     "intraday_dedup_stream": (catalog.intraday_dedup_stream, intraday.INTRADAY_DEDUP_STREAM_SQL),
     "intraday_stream_bars_5m": (catalog.intraday_stream_bars_5m, resample.RESAMPLE_INTRADAY_5M_SQL),
     "publish_liquidity_views": (catalog.publish_liquidity_views, views.TOP_LIQUIDITY_VIEW_SQL),
+    "crossover_signals": (catalog.crossover_signals, series.CROSSOVER_SIGNALS_SQL),
+    "quarantine_summary": (catalog.quarantine_summary, payloads.QUARANTINE_SUMMARY_SQL),
+    "volume_check": (catalog.volume_check, coverage.VOLUME_CHECK_SQL),
+    "refill_requests": (catalog.refill_requests, catalog.REFILL_REQUESTS_SQL),
+    "history_upkeep": (catalog.history_upkeep, bar_store.HISTORY_UPKEEP_SQL),
+    "index_board": (catalog.index_board, board.index_board_sql(directory.INDEX_REFRESH_SQL)),
     "request_outcomes": (catalog.request_outcomes, payloads.REQUEST_OUTCOMES_SQL),
     "resample_intraday_10m": (catalog.resample_intraday_10m, resample.RESAMPLE_INTRADAY_10M_SQL),
     "resample_intraday_30m": (catalog.resample_intraday_30m, resample.RESAMPLE_INTRADAY_30M_SQL),
