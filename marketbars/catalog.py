@@ -24,6 +24,7 @@ from marketbars.sources import directory, payloads, requests, storage
 from marketbars.sources.tables import daily_bars, intraday_bars, read_table, table_path
 from marketbars.streaming import daily as daily_stream
 from marketbars.streaming import board, intraday
+from marketbars.streaming.batches import read_batches
 from marketbars.streaming.sources import read_stream
 
 
@@ -516,10 +517,13 @@ def intraday_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed minute answers of current index members into the intraday table."""
     out = work_dir(spark, "intraday_stream")
     answers = read_stream(spark, table_path(root, "bar_responses"), schemas.BAR_RESPONSE)
-    members = directory.index_refresh(read_table(spark, root, "index_snapshots"))
+
+    def members() -> DataFrame:
+        return directory.index_refresh(read_table(spark, root, "index_snapshots"))
+
     query = intraday.stream_intraday(answers, members, f"{out}/table", f"{out}/checkpoint", {"availableNow": True})
     query.awaitTermination()
-    return storage.read_bar_table(spark, f"{out}/table")
+    return read_batches(spark, f"{out}/table", schemas.BAR)
 
 
 def intraday_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -531,7 +535,7 @@ def intraday_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     query = intraday.stream_dedup(bars, f"{out}/table", f"{out}/checkpoint", trigger=once)
     undated.awaitTermination()
     query.awaitTermination()
-    return storage.read_bar_table(spark, f"{out}/table")
+    return read_batches(spark, f"{out}/table", schemas.BAR)
 
 
 def intraday_stream_bars_5m(spark: SparkSession, root: str) -> DataFrame:

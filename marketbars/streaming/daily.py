@@ -15,14 +15,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars import schemas
 from marketbars.plans.daily import daily_answer_bars, new_daily_bars
-
-COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+from marketbars.streaming.batches import commit, read_batches
 
 
 @dataclass
@@ -40,36 +38,15 @@ def daily_load_tables(root: str) -> DailyLoadTables:
     return DailyLoadTables(*(f"{root}/{name}" for name in ("raw", "clean", "rejects", "commits")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def committed_attempts(spark: SparkSession, tables: DailyLoadTables) -> DataFrame:
-    """One committed attempt per batch (the smallest id if a replay committed twice)."""
-    if not _exists(spark, tables.commits):
-        return spark.createDataFrame([], COMMITS)
-    commits = spark.read.schema(COMMITS).parquet(tables.commits)
-    return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-
-
 def loaded_bars(
     spark: SparkSession,
     tables: DailyLoadTables,
     folder: str | None = None,
-    schema=schemas.CLEAN_BAR,
+    schema: T.StructType = schemas.CLEAN_BAR,
     before: int | None = None,
 ) -> DataFrame:
     """Committed rows of one output folder (clean by default), optionally from batches before ``before``."""
-    folder = folder or tables.clean
-    if not _exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", folder).parquet(folder)
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    df = df.join(committed_attempts(spark, tables), ["batch_id", "attempt"], "left_semi")
-    return schemas.conform(df, schema)
+    return read_batches(spark, folder or tables.clean, schema, before, tables.commits)
 
 
 def stream_daily_load(
@@ -97,7 +74,7 @@ def stream_daily_load(
         fresh.drop("transaction_id").write.parquet(f"{tables.raw}/{part}")
         fresh.write.parquet(f"{tables.clean}/{part}")
         rejected.write.parquet(f"{tables.rejects}/{part}")
-        spark.createDataFrame([(batch_id, attempt)], COMMITS).write.mode("append").parquet(tables.commits)
+        commit(spark, tables.commits, batch_id, attempt)
         fresh.unpersist()
         bars.unpersist()
 

@@ -4,16 +4,19 @@
   answer of a current index member gives its first bar, or a placeholder
   when the answer was empty, exactly as the poller stores them.
 * ``stream_dedup``: the intraday table -> its exact repeats removed as they
-  arrive, with state bounded by an event-time delay.
+  arrive, by comparing each batch with what is stored for its time span.
 * ``stream_bars``: the intraday table -> 5-minute (or other) bars, each
   bucket emitted once, when the watermark passes its end.
 
 All sinks are Parquet folders with a checkpoint, so a restarted query
-resumes where it stopped and neither loses nor repeats output.
+resumes where it stopped and neither loses nor repeats output.  The first two
+are read with ``streaming.batches.read_batches``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,10 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars import schemas
 from marketbars.operators.resample import normalize_interval, ohlcv_aggregates, resample_bars
 from marketbars.sources import directory, payloads
+from marketbars.streaming.batches import read_batches, write_batch
 from marketbars.streaming.sources import event_time, wall_clock
 
 BAR_COLUMNS = list(schemas.BAR_COLUMNS)
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _WINDOW_LENGTH = {"1m": "1 minute", "5m": "5 minutes", "10m": "10 minutes", "15m": "15 minutes",
                   "30m": "30 minutes", "60m": "1 hour", "1h": "1 hour"}
 
@@ -39,11 +46,22 @@ def _start(df: DataFrame, sink: str, checkpoint: str, trigger: dict, mode: str =
     )
 
 
+def _start_batches(
+    df: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    return (
+        df.writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
+        .start()
+    )
+
+
 def member_minute_bars(answers: DataFrame, members: DataFrame) -> DataFrame:
     """First bars (or placeholders) of minute answers whose body ticker is an index member.
 
     ``members`` is a small static table (the index has a fixed number of
-    members); a streaming ``left_semi`` join keeps only their answers.
+    members); a ``left_semi`` join keeps only their answers.
     """
     minute = answers.filter(payloads.is_minute_poll(F.col("url")))
     usable = payloads.usable_answers(minute)
@@ -55,7 +73,7 @@ def member_minute_bars(answers: DataFrame, members: DataFrame) -> DataFrame:
 
 def stream_intraday(
     answers: DataFrame,
-    members: DataFrame,
+    members: Callable[[], DataFrame],
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -63,27 +81,37 @@ def stream_intraday(
     """Append each member's polled minute bar to the intraday table at ``sink``.
 
     ``answers`` is a stream of landed answers; placeholders are appended too,
-    as the intraday table keeps every stored poll answer.  The default
-    trigger polls once a minute.
+    as the intraday table keeps every stored poll answer.  ``members`` reads
+    the current members and is called for every micro-batch, so a change of
+    the index counts without a restart.  The default trigger polls once a minute.
     """
-    return _start(member_minute_bars(answers, members), sink, checkpoint, trigger or {"processingTime": "1 minute"})
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(member_minute_bars(batch, members()), sink, batch_id)
+
+    return _start_batches(answers, add, checkpoint, trigger)
 
-def dedup_stream(bars: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Exact repeats removed from a bar stream, with state bounded by ``delay``.
 
-    Rows without a date are set aside first.  The event time is part of the
-    key, so a key's state is dropped once the watermark passes its minute; a
-    revision (same ticker and minute, another close or volume) is a separate
-    row.
+def new_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct dated ``bars`` that ``stored`` lacks.
+
+    Repeats collapse inside each task before the shuffle.  Only the time span
+    of ``bars`` is read from ``stored``.  A revision (same ticker and minute,
+    another close or volume) is a separate row.
     """
-    timed = bars.filter(F.col("date").isNotNull()).withColumn("_event", event_time(F.col("date")))
-    return timed.withWatermark("_event", delay).dropDuplicates(BAR_COLUMNS + ["_event"]).select(*BAR_COLUMNS)
+    distinct = schemas.as_bars(bars).where("date IS NOT NULL").distinct()
+    span = (F.col("date") >= distinct.agg(F.min("date")).scalar()) & (F.col("date") <= distinct.agg(F.max("date")).scalar())
+    return distinct.subtract(schemas.as_bars(stored).where(span))
+
 
+def stream_dedup(bars: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the bars of a stream to ``sink`` without exact repeats, however late they come."""
+    spark = bars.sparkSession
 
-def stream_dedup(bars: DataFrame, sink: str, checkpoint: str, delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Write ``dedup_stream`` of ``bars`` to ``sink``."""
-    return _start(dedup_stream(bars, delay), sink, checkpoint, trigger or {"processingTime": "1 minute"})
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_bars(batch, read_batches(spark, sink, schemas.BAR, before=batch_id)), sink, batch_id)
+
+    return _start_batches(bars, add, checkpoint, trigger)
 
 
 def stream_undated(bars: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -123,8 +151,17 @@ def bars_stream(bars: DataFrame, interval: str = "5m", delay: str = "1 hour") ->
 def stream_bars(
     bars: DataFrame, sink: str, checkpoint: str, interval: str = "5m", delay: str = "1 hour", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Write ``bars_stream`` to ``sink``; each bucket is written once, when final."""
-    return _start(bars_stream(bars, interval, delay), sink, checkpoint, trigger or {"processingTime": "1 minute"})
+    """Write ``bars_stream`` to ``sink``; each bucket is written once, when final.
+
+    Open buckets are kept in RocksDB on the executors' disks, not in their memory.
+    """
+    spark = bars.sparkSession
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return _start(bars_stream(bars, interval, delay), sink, checkpoint, trigger or {"processingTime": "1 minute"})
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def current_bars(

@@ -17,6 +17,7 @@ from marketbars.sources import storage
 from marketbars.sources.tables import read_table
 from marketbars.streaming import daily as daily_stream
 from marketbars.streaming import intraday
+from marketbars.streaming.batches import COMMITS, read_batches
 from marketbars.streaming.sources import read_stream
 from tests.conftest import data_dir
 from tests.support import assert_same_rows
@@ -44,10 +45,10 @@ def test_intraday_stream_restart_adds_nothing(spark, scratch):
     sink, cp = f"{scratch}/sink", f"{scratch}/cp"
 
     def run():
-        q = intraday.stream_intraday(read_stream(spark, landing, schemas.BAR_RESPONSE), members, sink, cp,
+        q = intraday.stream_intraday(read_stream(spark, landing, schemas.BAR_RESPONSE), lambda: members, sink, cp,
                                      {"availableNow": True})
         q.awaitTermination()
-        return spark.read.schema(schemas.BAR).parquet(sink)
+        return read_batches(spark, sink, schemas.BAR)
 
     first = run().count()
     _write(responses.filter("response_id % 2 = 1"), landing)
@@ -58,17 +59,31 @@ def test_intraday_stream_restart_adds_nothing(spark, scratch):
     assert_same_rows(both, batch)
 
 
+def test_running_stream_follows_the_index(spark, scratch):
+    # Made-up answers of two tickers in two batches; the index changes in between.
+    url = "https://example.invalid/bars?resolution=1&ticker=X&type=stock&to=1&countBack=1"
+    for rid in (1, 2):
+        rows = [(rid * 10 + n, t, url, 200, f'{{"ticker":"{t}","data":[]}}', None, dt.datetime(2025, 1, 2)) for n, t in enumerate("AB")]
+        _write(spark.createDataFrame(rows, schemas.BAR_RESPONSE).coalesce(1), f"{scratch}/landing")
+    lists = iter(["A", "B"])
+    q = intraday.stream_intraday(read_stream(spark, f"{scratch}/landing", schemas.BAR_RESPONSE, max_files=1),
+                                 lambda: spark.createDataFrame([(next(lists),)], "ticker string"),
+                                 f"{scratch}/sink", f"{scratch}/cp", {"availableNow": True})
+    q.awaitTermination()
+    assert sorted(r.ticker for r in read_batches(spark, f"{scratch}/sink", schemas.BAR).collect()) == ["A", "B"]
+
+
 def test_dedup_stream_keeps_revisions(spark, scratch):
     t = dt.datetime(2024, 12, 2, 9, 0)
     bar = ("AAA", 10.0, 11.0, 9.0, 10.5, 100, t)
     revision = ("AAA", 10.0, 11.5, 9.0, 11.0, 180, t)
     landing = f"{scratch}/bars"
     _write(spark.createDataFrame([bar, bar], schemas.BAR), landing)
-    _write(spark.createDataFrame([revision, ("AAA", None, None, None, None, None, None)], schemas.BAR), landing)
+    _write(spark.createDataFrame([bar, revision, ("AAA", None, None, None, None, None, None)], schemas.BAR), landing)
     q = intraday.stream_dedup(read_stream(spark, landing, schemas.BAR, max_files=1), f"{scratch}/out",
                               f"{scratch}/cp", trigger={"availableNow": True})
     q.awaitTermination()
-    rows = spark.read.schema(schemas.BAR).parquet(f"{scratch}/out").collect()
+    rows = read_batches(spark, f"{scratch}/out", schemas.BAR).collect()
     assert sorted(r.close for r in rows) == [10.5, 11.0]
     aside = intraday.stream_undated(read_stream(spark, landing, schemas.BAR), f"{scratch}/undated",
                                     f"{scratch}/cp_undated", trigger={"availableNow": True})
@@ -121,7 +136,7 @@ def test_daily_load_ignores_an_uncommitted_attempt(spark, scratch):
     spark.createDataFrame([bar], schemas.CLEAN_BAR).write.parquet(f"{tables.clean}/batch_id=0/attempt=stopped")
     assert daily_stream.loaded_bars(spark, tables).count() == 0
     spark.createDataFrame([bar], schemas.CLEAN_BAR).write.parquet(f"{tables.clean}/batch_id=0/attempt=done")
-    spark.createDataFrame([(0, "done")], daily_stream.COMMITS).write.parquet(tables.commits)
+    spark.createDataFrame([(0, "done")], COMMITS).write.parquet(tables.commits)
     assert daily_stream.loaded_bars(spark, tables).count() == 1
 
 
