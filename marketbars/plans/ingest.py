@@ -94,7 +94,7 @@ def ingest_daily(
         "load_day", "ticker", "url", "reason", F.col("payload.ticker").alias("body_ticker"), *_first_bar()
     )
     reason = F.coalesce("reason", F.when(F.col("date").isNull(), "no_bar"))
-    judged = judged.withColumn("reason", reason)
+    judged = judged.withColumn("reason", reason).persist()  # parsed once for both tables, the quarantine and the result
     bars = schemas.as_bars(judged.where("reason IS NULL").withColumn("ticker", F.col("body_ticker")))
     bar_store.append_load(new_daily_bars(bars, backfill.read_backfilled(spark, tables))[0], tables)
     stored = storage.read_or_empty(spark, clean_table, schemas.CLEAN_BAR)
