@@ -28,10 +28,12 @@ from marketbars.llm.words import NOT_SPACE, mix, runs_of, split_words
 from marketbars.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Links need at least this many percent of the union in common.
-LINK_PERCENT = 85
-#: 32 bands of 6 values: a pair at the limit shares no band once in 3 million.
-BANDS, BAND_VALUES = 32, 6
+#: Links need at least this many percent of the union in common, if nothing else is asked for.
+LINK_PERCENT = 80
+#: The limit for the groups of a whole table.
+GROUP_PERCENT = 85
+#: 38 bands of 5 values: a pair with 80 percent in common shares no band once in 3.6 million.
+BANDS, BAND_VALUES = 38, 5
 #: Shingles hashed at once, for very long texts.
 BLOCK = 1 << 14
 
@@ -83,7 +85,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         u = batch.column("u").to_numpy()
         opens = np.flatnonzero(np.append(True, u[1:] != u[:-1])) if len(u) else np.empty(0, np.int64)
@@ -95,20 +97,24 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(start, stop):
                 b = shingles(right.hashes[right.first[i] : right.first[i + 1]])
                 common = len(np.intersect1d(a, b, assume_unique=True))
-                linked[i] = common > 0 and 100 * common >= LINK_PERCENT * (len(a) + len(b) - common)
+                linked[i] = common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
         yield batch.select(["u", "v"]).filter(pa.array(linked))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose full shingle sets are alike enough."""
     with_v = pairs.join(texts.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v")), "v")
     with_both = with_v.join(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u")), "u")
-    return with_both.select("u", "v", "text_u", "text_v").mapInArrow(_confirm, "u long, v long")
+    return with_both.select("u", "v", "text_u", "text_v").mapInArrow(lambda batches: _confirm(batches, percent), "u long, v long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
+    Documents are linked if their shingle sets have at least ``percent``
+    percent of their union in common.  The bands are made for limits from 80
+    on; below, more links are missed.
+
     Reads ``doc_id`` (integer) and ``text``; other columns are ignored.  Null
     and word-less texts have no shingles and are linked with nothing.  Rows
     that share a doc_id count as versions of one document.  A row without a
@@ -134,7 +140,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = store(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     tried = store(members.where("doc_id <> pivot").select(F.col("pivot").alias("u"), F.col("doc_id").alias("v")).distinct(), "tried")
-    links = store(_links(tried, texts), "links")
+    links = store(_links(tried, texts, percent), "links")
     groups = connected_components(links)
 
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -146,12 +152,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     across = (
         loose.join(other, "band")
         .where("component < other_component")
-        .where(f"100 * least(n_shingles, other_n_shingles) >= {LINK_PERCENT} * greatest(n_shingles, other_n_shingles)")
+        .where(f"100 * least(n_shingles, other_n_shingles) >= {percent} * greatest(n_shingles, other_n_shingles)")
         .select(F.least("doc_id", "other_doc_id").alias("u"), F.greatest("doc_id", "other_doc_id").alias("v"))
         .distinct()
         .join(tried, ["u", "v"], "left_anti")
     )
-    groups = connected_components(links.unionByName(_links(across, texts)))
+    groups = connected_components(links.unionByName(_links(across, texts, percent)))
 
     found = placed.join(groups.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
@@ -165,4 +171,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return near_duplicates(read_table(spark, root, "documents"))
+    return near_duplicates(read_table(spark, root, "documents"), GROUP_PERCENT)
