@@ -14,7 +14,6 @@ import random
 import re
 import string
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,10 +41,6 @@ TOKEN = re.compile(r"[\w+/.-]+|[^\w\s]|\n")
 #: Documents whose lines are used for training, lines taken from them, and tokens of a line used.
 TRAIN_DOCS, TRAIN_LINES, TRAIN_TOKENS = 400, 2000, 32
 WEIGHTS, STEPS, RATE = 1 << 14, 60, 0.1
-#: Bound on a neighbouring word's weights, so that most tokens are told to be harmless by their form alone.
-NEAR_MOST = 0.3
-#: Shorter finds of the random field are no secrets.
-LEAST_FIELD = 12
 REMEMBERED = 500_000
 
 Span = tuple[int, int, str]
@@ -117,6 +112,15 @@ def _secret(rng: random.Random) -> str:
     )()
 
 
+def _password(rng: random.Random) -> str:
+    """A made-up password of 8 to 11 letters and digits."""
+    drawn = [rng.choice(string.ascii_letters), rng.choice(string.digits), *rng.choices(string.ascii_letters + string.digits, k=rng.randint(6, 9))]
+    rng.shuffle(drawn)
+    return "".join(drawn)
+
+
+#: What stands around a password; short ones are told by it.
+_PASSWORD_FRAMES = ["pwd: {}", "pwd={}", "pass: {}", 'db_pass = "{}"', "password is {}", "passphrase: {}", "login: admin pw: {}", "passcode = '{}'"]
 _FRAMES = ['api_key = "{}"', "token: {}", "Authorization: Bearer {}", "export SECRET_KEY={}", "password={}", "client_secret: '{}'", "{}", "key {}"]
 
 
@@ -129,7 +133,8 @@ def training_lines(texts: list[str], seed: int = 7) -> list[tuple[list[str], lis
         spans = [(a, b) for a, b, _ in pattern_spans(line, set(TOKEN.findall(line)))]
         if n % 2:
             at = rng.choice([0, *(m.end() for m in re.finditer(" ", line[:200])), min(len(line), 200)])
-            secret, frame = _secret(rng), rng.choice(_FRAMES)
+            short = rng.random() < 0.3
+            secret, frame = (_password(rng), rng.choice(_PASSWORD_FRAMES)) if short else (_secret(rng), rng.choice(_FRAMES))
             start = at + frame.index("{}")
             line, spans = f"{line[:at]}{frame.format(secret)} {line[at:]}", [(start, start + len(secret))]
         tokens, tags = [], []
@@ -197,7 +202,6 @@ def train(lines: list[tuple[list[str], list[int], int]]) -> tuple[np.ndarray, np
         off = np.repeat((truth - chance)[real], slots.shape[2], axis=0)
         gradient = np.column_stack([np.bincount(flat, off[:, k], WEIGHTS) for k in range(3)]) - 0.05 * weights
         climb("weights", weights, gradient)
-        weights[WEIGHTS // 2 :] = weights[WEIGHTS // 2 :].clip(-NEAR_MOST, NEAR_MOST)
         gradient = pairs - expected
         gradient[OUTSIDE, INSIDE] = 0.0
         climb("moves", moves, gradient)
@@ -230,56 +234,57 @@ class Tagger:
         self.words = {w: i for i, w in enumerate(words, 1)}
         self.edge = self.near[self.words.get("\n", 0)]
         #: The most that entering, staying in and leaving a secret can gain over staying outside, for one token.
-        moved = max(0.0, float(moves.max() - moves[0, 0])) + max(0.0, float(moves[1:, 0].max() - moves[0, 0]))
-        around = (self.near[:, :, 1:].max(axis=2) - self.near[:, :, 0]).max(axis=0).clip(0).sum()
-        #: A token whose form scores less than this for a secret is outside, whatever stands around it.
-        self.least = -moved - float(around)
-        files = weights[[_slot("file", i) for i in range(7)]]
-        self.file_most = float((files[:, 1:].max(axis=1) - files[:, 0]).max())
-        self.forms: dict[tuple, tuple[np.ndarray, float]] = {}
-        self.harmless: set[str] = set()
-
-    def _own(self, token: str) -> tuple[np.ndarray, float]:
-        """The scores of a token's form, and how far a secret's are above those of other text."""
-        key = form(token)
-        if key not in self.forms:
-            scores = self.weights[own_slots(key)].sum(axis=0)
-            self.forms[key] = scores, float(scores[1:].max() - scores[0])
-        return self.forms[key]
+        self.moved = max(0.0, float(moves.max() - moves[0, 0])) + max(0.0, float(moves[1:, 0].max() - moves[0, 0]))
+        self.forms: dict[tuple, int] = {}
+        self.own = np.zeros((0, 3))
+        self.known: dict[str, int] = {}
+
+    def _look_up(self, distinct: set[str]) -> None:
+        """Remember the numbers of each token's form and word, joined in one."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        scores = []
+        for token in [t for t in distinct if t not in self.known]:
+            key = form(token)
+            if key not in self.forms:
+                self.forms[key] = len(self.forms)
+                scores.append(self.weights[own_slots(key)].sum(axis=0))
+            self.known[token] = self.forms[key] * len(self.near) + self.words.get(word_of(token), 0)
+        if scores:
+            self.own = np.vstack([self.own, scores])
 
     def spans(self, text: str, tokens: list[str], distinct: set[str]) -> list[tuple[int, int]]:
         """(start, end) of the secrets in ``text``, cut into ``tokens``.
 
-        Only lines with a token that could be part of a secret need decoding.
+        A token is scored with the words that stand around it.  Only lines
+        with a token that could then be part of a secret need decoding.
         """
-        if len(self.harmless) > REMEMBERED:
-            self.harmless.clear()
-        suspects = set()
-        for token in distinct - self.harmless - {"\n"}:
-            if self._own(token)[1] + self.file_most > self.least:
-                suspects.add(token)
-            else:
-                self.harmless.add(token)
-        if not suspects:
+        if not tokens:
+            return []
+        self._look_up(distinct)
+        forms, words = np.divmod(np.fromiter(map(self.known.__getitem__, tokens), np.int64, len(tokens)), len(self.near))
+        breaks = np.array([t == "\n" for t in tokens]) if "\n" in distinct else np.zeros(len(tokens), bool)
+        line = np.cumsum(breaks)
+        score = self.own[forms] + self.weights[file_slot(text)]
+        for k, place in enumerate(NEAR):
+            other = np.arange(len(tokens)) + place
+            inside = (other >= 0) & (other < len(tokens))
+            other[~inside] = 0
+            inside &= (line[other] == line) & ~breaks[other]
+            score += np.where(inside[:, None], self.near[words[other], k], self.edge[k])
+        suspects = (score[:, 1:].max(axis=1) - score[:, 0] > -self.moved) & ~breaks
+        if not suspects.any():
             return []
-        ends = [i for i, t in enumerate(tokens) if t == "\n"]
-        lines = sorted({bisect_left(ends, i) for i, t in enumerate(tokens) if t in suspects})
-        found, places, kind = [], [m.span() for m in TOKEN.finditer(text)], self.weights[file_slot(text)]
-        for number in lines:
-            first = ends[number - 1] + 1 if number else 0
-            own = tokens[first : ends[number] if number < len(ends) else len(tokens)]
-            score = np.array([self._own(t)[0] for t in own]) + kind
-            words = np.array([self.words.get(word_of(t), 0) for t in own])
-            for k, place in enumerate(NEAR):
-                other = np.arange(len(own)) + place
-                inside = (other >= 0) & (other < len(own))
-                score += np.where(inside[:, None], self.near[words[np.where(inside, other, 0)], k], self.edge[k])
-            for i, tag in enumerate(viterbi(score, self.moves)):
+        found, places = [], [m.span() for m in TOKEN.finditer(text)]
+        for number in np.unique(line[suspects]).tolist():
+            first, last = np.searchsorted(line, [number, number + 1]).tolist()
+            first += int(breaks[first])
+            for i, tag in enumerate(viterbi(score[first:last], self.moves), first):
                 if tag == BEGIN:
-                    found.append(places[first + i])
+                    found.append(places[i])
                 elif tag == INSIDE:
-                    found[-1] = (found[-1][0], places[first + i][1])
-        return [(a, b) for a, b in found if b - a >= LEAST_FIELD]
+                    found[-1] = (found[-1][0], places[i][1])
+        return found
 
 
 KINDS = (*PATTERNS, "field")
