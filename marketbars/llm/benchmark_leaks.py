@@ -89,7 +89,8 @@ def _search(batches: Iterator[pa.RecordBatch], windows: list[tuple], n_terms: in
                 close = aligned(lists, shifts, SLACK)
                 if not len(close):
                     continue
-                for doc in np.unique(np.searchsorted(begins, np.maximum(close, 0), "right") - 1).tolist():
+                # The window may start before its document, but its rarest word stands inside.
+                for doc in np.unique(np.searchsorted(begins, close + shifts[0], "right") - 1).tolist():
                     near[doc].update(items)
                 starts = aligned(lists, shifts, 0)
                 for doc, start in zip((np.searchsorted(begins, starts, "right") - 1).tolist(), starts.tolist(), strict=True):
