@@ -2,8 +2,9 @@
 
 Every document is measured once.  Mergeable KLL quantile sketches of the
 measures, one for each language and source, give that group's usual range;
-documents far outside it are dropped by a join with the limits.  Small groups
-use the merged sketch of their language.  Two fixed rules hold everywhere.
+documents far outside it are dropped by a join with the limits.  Groups of
+every size are judged by their own sketch; the least ranges in MEASURES keep
+the limits of small ones wide enough.  Two fixed rules hold everywhere.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Words of the windows whose repetition is counted.
 REPEAT_WINDOW = 3
-#: Groups with fewer documents take their language's limits.
-MIN_GROUP = 200
 #: Sketch size; quantiles of groups of up to a few thousand documents are exact.
 SKETCH_K = 4096
 #: How many interquartile ranges beyond the quartiles a measure may lie.
@@ -81,18 +80,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def limits(measured: DataFrame) -> DataFrame:
     """The lowest and highest usual value of every measure for each language and source."""
     sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in MEASURES)
+        *(F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in MEASURES)
     )
-    merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m, F.lit(SKETCH_K)).alias(f"lang_{m}") for m in MEASURES))
-    merged = merged.withColumnRenamed("lang", "of_lang")
-    out = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of_lang")))
     bounds = []
     for m, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("n") < MIN_GROUP, F.col(f"lang_{m}")).otherwise(F.col(m))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
         reach = FENCE * F.greatest(high - low, F.lit(least))
         bounds += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
-    return out.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *bounds)
+    return sketches.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *bounds)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
