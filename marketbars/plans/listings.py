@@ -26,18 +26,30 @@ def company_changes(pages: DataFrame) -> DataFrame:
     )
 
 
-def member_changes(snapshots: DataFrame) -> DataFrame:
-    """Members added and removed by each membership answer, which replaces the whole list.
+def answers_in_time(usable: DataFrame) -> DataFrame:
+    """(snapshot_id, number, this, next): each answer's number in order of time, and the answer after it.
 
-    Answers are numbered in one task, from their ids and times alone (one a
-    minute gives half a million small rows a year).
+    Answers are numbered within their day; only the days' counts meet in one task.
     """
-    usable = directory.usable_snapshots(snapshots)
-    in_time = Window.orderBy("fetched_at", "snapshot_id")
     answer = F.struct(F.col("snapshot_id").alias("answer_id"), "fetched_at")
-    answers = usable.select("snapshot_id", "fetched_at").select(
-        "snapshot_id", F.row_number().over(in_time).alias("number"), answer.alias("this"), F.lead(answer).over(in_time).alias("next")
+    dated = usable.select("snapshot_id", "fetched_at", F.to_date("fetched_at").alias("day"))
+    earlier = Window.orderBy("of_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(F.col("day").alias("of_day")).agg(F.count("*").alias("n"))
+    starts = days.select("of_day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("day").orderBy("fetched_at", "snapshot_id"))
+    numbered = (
+        dated.withColumn("within", within)
+        .join(starts, F.col("day").eqNullSafe(F.col("of_day")))
+        .select("snapshot_id", (F.col("start") + F.col("within")).alias("number"), answer.alias("this"))
     )
+    following = numbered.select((F.col("number") - 1).alias("number"), F.col("this").alias("next"))
+    return numbered.join(following, "number", "left").select("snapshot_id", "number", "this", "next")
+
+
+def member_changes(snapshots: DataFrame) -> DataFrame:
+    """Members added and removed by each membership answer, which replaces the whole list."""
+    usable = directory.usable_snapshots(snapshots)
+    answers = answers_in_time(usable)
     members = usable.select("snapshot_id", F.explode("members.symbol").alias("ticker")).where("ticker IS NOT NULL").distinct()
     per_ticker = Window.partitionBy("ticker").orderBy("number")
     stays = members.join(answers, "snapshot_id").select(

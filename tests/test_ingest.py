@@ -76,6 +76,19 @@ def test_minute_ingest_reads_the_members_of_each_poll(spark, scratch):
         assert sorted((r.poll, r.ticker, r.close) for r in rows) == [(polls[0], "AAA", 2.0), (polls[1], "BBB", None), (polls[2], "BBB", None)]
 
 
+def test_answers_are_numbered_across_days_without_one_task_for_all(spark, capsys):
+    times = ["2024-01-02 09:00:00", "2024-01-01 10:00:00", "2024-01-01 09:00:00", "2024-01-04 00:00:00", None, "2024-01-02 09:00:00"]
+    usable = spark.createDataFrame(list(enumerate(times)), "snapshot_id long, at string").selectExpr(
+        "snapshot_id", "cast(at as timestamp_ntz) fetched_at"
+    )
+    found = listings.answers_in_time(usable)
+    rows = [(r.snapshot_id, r.number, r.next and r.next.answer_id) for r in found.orderBy("number").collect()]
+    assert rows == [(4, 1, 2), (2, 2, 1), (1, 3, 0), (0, 4, 5), (5, 5, 3), (3, 6, None)]
+    snapshots = usable.selectExpr("snapshot_id", "fetched_at", "'[]' body")
+    listings.member_changes(snapshots).explain()
+    assert "windowspecdefinition(fetched_at" not in capsys.readouterr().out
+
+
 def test_listing_changes(spark, scratch):
     at = [dt.datetime(2025, 1, 2, hour) for hour in range(5)]
 
