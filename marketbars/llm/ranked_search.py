@@ -30,7 +30,7 @@ BEST = 50
 #: Queries that are searched in one pass over the documents.
 QUERY_BLOCK = 20_000
 #: Postings in one block of documents, and intervals opened at once.
-BLOCK_POSTINGS, OPENED = 1 << 20, 64
+BLOCK_POSTINGS, OPENED = 1 << 20, 256
 
 _POSTINGS = "doc_id long, n long, terms binary, times binary"
 
@@ -78,7 +78,7 @@ class DocumentBlock:
     """Posting lists of some documents in ascending order of their ids, with range maxima.
 
     The lists lie end to end in ``docs`` and ``gains``; term t owns the places
-    ``first[t]`` to ``first[t + 1]``.  ``highest[k][i]`` is the place with the
+    ``first[t]`` to ``first[t + 1]``.  ``highest[k, i]`` is the place with the
     highest gain among the 2**k places from i on.
     """
 
@@ -87,12 +87,12 @@ class DocumentBlock:
         self.doc_ids, self.docs, self.gains = doc_ids, doc[order], gains[order]
         self.first = np.searchsorted(term[order], np.arange(n_terms + 1))
         self.keys = term[order] * np.int64(len(doc_ids) + 1) + self.docs
-        self.highest = [np.arange(len(order), dtype=np.int32)]
-        longest = int(np.diff(self.first).max(initial=0))
-        while 2 << (len(self.highest) - 1) <= longest:
-            below, step = self.highest[-1], 1 << (len(self.highest) - 1)
+        longest = int(np.diff(self.first).max(initial=1))
+        self.highest = np.tile(np.arange(len(order), dtype=np.int32), (longest.bit_length(), 1))
+        for level in range(1, len(self.highest)):
+            below, step = self.highest[level - 1], 1 << (level - 1)
             left, right = below[:-step], below[step:]
-            self.highest.append(np.where(self.gains[right] > self.gains[left], right, left))
+            self.highest[level, :-step] = np.where(self.gains[right] > self.gains[left], right, left)
 
     def places(self, terms: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """For every document and term, the first place in the term's list at or behind the document."""
@@ -100,16 +100,12 @@ class DocumentBlock:
 
     def maxima(self, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The highest gain between places of one list, and where it is; 0 and any place if there are none."""
-        gain, place = np.zeros(start.shape, np.int64), np.zeros(start.shape, np.int64)
-        levels = np.frexp(np.maximum(stop - start, 0))[1] - 1  # the largest power of two that fits
-        for level in range(len(self.highest)):
-            at = levels == level
-            if at.any():
-                left = self.highest[level][start[at]]
-                right = self.highest[level][stop[at] - (1 << level)]
-                place[at] = np.where(self.gains[right] > self.gains[left], right, left)
-                gain[at] = self.gains[place[at]]
-        return gain, place
+        level = np.maximum(np.frexp(stop - start)[1] - 1, 0)  # the largest power of two that fits
+        some = stop > start
+        left = self.highest[level, np.where(some, start, 0)]
+        right = self.highest[level, np.where(some, stop - (1 << level), 0)]
+        place = np.where(self.gains[right] > self.gains[left], right, left)
+        return np.where(some, self.gains[place], 0), place
 
     def search(self, terms: np.ndarray, best: int, least: int) -> tuple[np.ndarray, np.ndarray]:
         """(doc_ids, scores) of the ``best`` documents that score at least ``least``, in no order."""
