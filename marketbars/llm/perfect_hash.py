@@ -1,4 +1,4 @@
-"""A minimal perfect hash of integers, built and searched as arrays.
+"""A minimal perfect hash of 32-bit integers, built and searched as arrays.
 
 Every level is a row of bits.  A key that lands on a bit alone stays there;
 keys that meet go on to the next level.  A key's index is the number of set
@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import numpy as np
 
-from marketbars.llm.words import mix
-
 #: Bits of a level for each key that reaches it.
 ROOM = 2
+#: One factor for each level that may be needed; keys are multiplied by it to scatter them.
+
+_FACTORS = np.random.default_rng(13).integers(1 << 62, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
 def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    shift = np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-    return (mix(keys.astype(np.uint64) + shift) % np.uint64(size)).astype(np.int64)
+    scattered = (keys.astype(np.uint64) * _FACTORS[level]) >> np.uint64(32)
+    return ((scattered * np.uint64(size)) >> np.uint64(32)).astype(np.int64)
 
 
 class PerfectHash:

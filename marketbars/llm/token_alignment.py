@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
@@ -103,13 +104,16 @@ class Alignment:
         self.until_a = np.cumsum([len(ids) // 2 for ids in a])
         self.until_b = np.cumsum([len(ids) // 2 for ids in b])
         ends_a, ends_b = np.cumsum(both.a_sizes[self.a]), np.cumsum(both.b_sizes[self.b])
-        cuts = np.union1d(ends_a, ends_b)
-        self.link_a, self.link_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-        groups = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        self.group_a, self.group_b = np.searchsorted(ends_a, groups), np.searchsorted(ends_b, groups)
+        stops_a, stops_b = (np.zeros(int(ends_a[-1]) + 1 if len(ends_a) else 1, bool) for _ in "ab")
+        stops_a[ends_a] = stops_b[ends_b] = True
+        cuts = np.flatnonzero(stops_a | stops_b)
+        at_a, at_b = stops_a[cuts], stops_b[cuts]
+        self.link_a, self.link_b = np.cumsum(at_a) - at_a, np.cumsum(at_b) - at_b
+        shared = at_a & at_b
+        self.group_a, self.group_b = self.link_a[shared], self.link_b[shared]
         bytes_until = np.append(0, ends_a)[self.until_a]
         self.until_links = np.searchsorted(cuts, bytes_until, "right")
-        self.until_groups = np.searchsorted(groups, bytes_until, "right")
+        self.until_groups = np.append(0, np.cumsum(shared))[self.until_links]
 
     def pairs(self) -> np.ndarray:
         """Both ids of every link in one integer."""
@@ -135,7 +139,7 @@ def _distinct_pairs(batches: Iterator[pa.RecordBatch], ranks: bytes, model: byte
     """The pairs of a partition; passed on early if there are many."""
     both, found = _vocabularies(ranks, model), np.empty(0, np.uint32)
     for batch in slices(batches):
-        found = np.union1d(found, Alignment(batch, both).pairs())
+        found = np.union1d(found, pd.unique(Alignment(batch, both).pairs()))
         if len(found) > TABLE_PAIRS:
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["pair"])
             found = found[:0]
@@ -149,8 +153,7 @@ def _count(
     both, counts = _vocabularies(ranks, model), np.zeros(len(table.keys), np.int64)
     for batch in slices(batches):
         index = table.find(Alignment(batch, both).pairs())
-        seen, n = np.unique(index[index >= 0], return_counts=True)
-        counts[seen] += n
+        counts += np.bincount(index[index >= 0], minlength=len(counts))
     node = TaskContext.get().partitionId()
     for part in range(0, len(counts), VECTOR_SLICE):
         values = counts[part : part + VECTOR_SLICE]

@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from operator import add
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.shared import store
+from marketbars.llm.worker import remembered, slices
 from marketbars.session import work_dir
 from marketbars.sources.tables import read_table
 
 #: Appended to every document.
 END_ID = 1
-#: Encoded pieces that a task remembers.
-REMEMBERED = 300_000
+#: Encoded pieces that a Python worker remembers.
+REMEMBERED = 500_000
+#: Signs that often stand right behind a word.
+PUNCTUATION = ".,!?;:*%$&#"
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -39,28 +44,68 @@ ORC_OPTIONS = {
 TOKEN_ROW = "doc_id long, ids array<int>"
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    """Encode whole texts.
+class WordEncoder:
+    """Encodes texts with the word vocabulary and remembers what it has encoded.
 
-    The vocabulary drops white space and never joins characters across it, so
-    each distinct piece between blanks is encoded once and remembered.
+    The vocabulary drops white space and never joins characters across it, or
+    letters with the punctuation behind them.  So each distinct word is encoded
+    once, words of letters alone without the search for places to split.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {}
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.letters = Tokenizer.from_str(tokenizer_json)
+        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        vocabulary = self.whole.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.pieces: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(words), 4096):
+            ids = np.array(self.letters.encode(" ".join(words[i : i + 4096]), add_special_tokens=False).ids, "<i4")
+            stops = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            yield from (raw[start:stop] for start, stop in zip([0, *stops], stops))
+
+    def _learn(self, pieces: list[str]) -> None:
+        words = [piece.rstrip(PUNCTUATION) for piece in pieces]
+        words = [word if word.isalpha() else piece for word, piece in zip(words, pieces, strict=True)]
+        behind = [piece[len(word) :] for word, piece in zip(words, pieces, strict=True)]
+        new = [part for part in set(words).union(behind) if part not in self.parts]
+        letters = [part for part in new if part.isalpha() and (part.isascii() or normalize("NFC", part).lower().isalpha())]
+        self.parts.update(zip(letters, self._encode_letters(letters), strict=True))
+        others = [part for part in new if part not in self.parts]
+        for part, found in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.parts[part] = np.array(found.ids, "<i4").tobytes()
+        ids = self.parts.__getitem__
+        self.pieces.update(zip(pieces, map(add, map(ids, words), map(ids, behind)), strict=True))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts as little-endian 32-bit integers."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces, self.parts = {}, {"": b""}
+        split = []
+        for text in texts:
+            text = (text or "").replace("\n", " ")
+            if "<|" not in text:  # special tokens must keep their case; for all else it does not matter
+                text = text.encode().lower().decode()
+            split.append(text.split(" "))
+        self._learn([piece for piece in set().union(*split) if piece not in self.pieces])
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+
+
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoder = remembered(("word encoder", tokenizer_json), lambda: WordEncoder(tokenizer_json))
     end = np.array([END_ID], "<i4").tobytes()
-    for batch in batches:
-        encoded = []
-        for text in batch.column("text").to_pylist():
-            pieces = (text or "").split(" ")
-            if len(known) > REMEMBERED:
-                known.clear()
-            if new := [p for p in set(pieces) if p not in known]:
-                for piece, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                    known[piece] = np.array(found.ids, "<i4").tobytes()
-            encoded.append(b"".join(map(known.__getitem__, pieces)) + end)
+    for batch in slices(batches):
+        encoded = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
         offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
         ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
         yield pa.RecordBatch.from_arrays(
