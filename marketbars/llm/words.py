@@ -12,9 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Bytes looked at in one go; bounds the memory of the temporary arrays.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
+#: Longer words are hashed one by one, since the sums below repeat themselves in some very long ones.
+LONG_WORD = 512
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -115,7 +118,10 @@ def split_words(column: pa.Array, alphabet: np.ndarray, fold_case: bool = True,
         total = np.zeros(len(piece) + 1, dtype=np.uint64)
         folded = LOWER[piece] if fold_case else piece
         np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * up[: len(piece)], out=total[1:])
-        hashes.append(mix((total[word_to] - total[word_from]) * down[word_from]))
+        own = mix((total[word_to] - total[word_from]) * down[word_from])
+        for i in np.flatnonzero(word_to - word_from > LONG_WORD).tolist():
+            own[i] = xxhash.xxh64_intdigest(folded[word_from[i] : word_to[i]].tobytes())
+        hashes.append(own)
         starts.append(word_from + begin)
         begin = end
     starts = np.concatenate(starts) if starts else np.empty(0, np.int64)
