@@ -25,6 +25,7 @@ from marketbars.sources.tables import daily_bars, intraday_bars, read_table, tab
 from marketbars.streaming import daily as daily_stream
 from marketbars.streaming import board, intraday
 from marketbars.streaming.batches import read_batches
+from marketbars.streaming.day_store import DayStore
 from marketbars.streaming.sources import read_stream
 
 
@@ -532,10 +533,11 @@ def intraday_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     bars = read_stream(spark, table_path(root, "intraday_bars"), schemas.BAR)
     once = {"availableNow": True}
     undated = intraday.stream_undated(bars, f"{out}/undated", f"{out}/checkpoint_undated", trigger=once)
-    query = intraday.stream_dedup(bars, f"{out}/table", f"{out}/checkpoint", trigger=once)
+    store = DayStore(spark, f"{out}/table")
+    query = intraday.stream_dedup(bars, store, f"{out}/late", f"{out}/checkpoint", trigger=once)
     undated.awaitTermination()
     query.awaitTermination()
-    return read_batches(spark, f"{out}/table", schemas.BAR)
+    return store.bars()
 
 
 def intraday_stream_bars_5m(spark: SparkSession, root: str) -> DataFrame:
@@ -560,10 +562,10 @@ def index_board(spark: SparkSession, root: str) -> DataFrame:
     """Stream the minute bars into the board's store and show the board."""
     out = work_dir(spark, "index_board")
     bars = read_stream(spark, table_path(root, "intraday_bars"), schemas.BAR)
-    board.stream_board(bars, f"{out}/minutes", f"{out}/checkpoint", {"availableNow": True}).awaitTermination()
-    minutes = storage.read_or_empty(spark, f"{out}/minutes", schemas.BAR)
+    store = DayStore(spark, f"{out}/minutes")
+    board.stream_board(bars, store, f"{out}/checkpoint", {"availableNow": True}).awaitTermination()
     members = directory.index_refresh(read_table(spark, root, "index_snapshots"))
-    return board.index_board(minutes, daily_bars(spark, root), members)
+    return board.index_board(board.board_minutes(store, members), daily_bars(spark, root), members)
 
 
 def publish_liquidity_views(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from marketbars.plans import backfill, bar_store
 from marketbars.plans.backfill import BackfillTables, land_answers
 from marketbars.plans.daily import new_daily_bars
 from marketbars.sources import directory, payloads, requests, storage
-from marketbars.sources.fetch import RATE_LIMITED, Transport, fetch_payloads
+from marketbars.sources.fetch import Transport, fetch_payloads
 
 POLLED_BAR = T.StructType([T.StructField("poll", T.TimestampNTZType()), *schemas.BAR.fields])
 
@@ -63,7 +63,7 @@ def fetch_and_land(request_list: DataFrame, landed: str, transport: Transport |
     """
     spark = request_list.sparkSession
     earlier = backfill.read_landed(spark, landed)
-    answered = earlier.where(F.col("body").isNotNull() & ~F.col("status").eqNullSafe(F.lit(RATE_LIMITED))).select("url")
+    answered = earlier.where("status = 200 AND body IS NOT NULL").select("url")  # error pages have bodies too
     land_answers(fetch_payloads(request_list.join(answered, "url", "left_anti"), transport, rate=rate), landed)
     return backfill.read_landed(spark, landed)
 
@@ -75,10 +75,6 @@ def deciding_answers(request_list: DataFrame, landed: DataFrame) -> DataFrame:
     return payloads.with_reason(request_list.join(bodies, "url", "left"))
 
 
-def _first_bar() -> list[Column]:
-    return payloads.bar_fields(F.get(F.col("payload.data"), 0))
-
-
 def ingest_daily(
     request_list: DataFrame, tables: BackfillTables, clean_table: str, transport: Transport | None = None, rate: float = 10.0
 ) -> DataFrame:
@@ -90,8 +86,9 @@ def ingest_daily(
     """
     spark = request_list.sparkSession
     landed = fetch_and_land(request_list, tables.landed, transport, rate)
-    judged = deciding_answers(request_list.select("load_day", "ticker", "url"), landed).select(
-        "load_day", "ticker", "url", "reason", F.col("payload.ticker").alias("body_ticker"), *_first_bar()
+    answers = deciding_answers(request_list.select("load_day", "ticker", "url"), landed)
+    judged = payloads.with_first_bar(answers).select(
+        "load_day", "ticker", "url", "reason", F.col("payload.ticker").alias("body_ticker"), *payloads.bar_fields(F.col("bar"))
     )
     reason = F.coalesce("reason", F.when(F.col("date").isNull(), "no_bar"))
     judged = judged.withColumn("reason", reason).persist()  # parsed once for both tables, the quarantine and the result
@@ -116,5 +113,6 @@ def ingest_minutes(
     answers = fetch_and_land(request_list, landed, transport, rate)
     judged = deciding_answers(request_list.select("poll", "ticker", "url"), answers)
     storage.append_new(judged.where("reason IS NOT NULL").select("poll", "ticker", "url", "reason"), quarantine, ["url"])
-    storage.append_new(judged.where("reason IS NULL").select("poll", "ticker", *_first_bar()), table, ["poll", "ticker"])
+    bars = payloads.with_first_bar(judged.where("reason IS NULL"))
+    storage.append_new(bars.select("poll", "ticker", *payloads.bar_fields(F.col("bar"))), table, ["poll", "ticker"])
     return storage.read_bar_table(spark, table, POLLED_BAR)

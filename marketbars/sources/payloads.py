@@ -21,10 +21,8 @@ from marketbars.functions import localize_utc_text, one_json_value
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD}
 
-# URL markers of the three kinds of price requests.
+# What the url of a history backfill holds.
 BACKFILL_MARKER = "countBack=365"
-DAILY_MARKERS = ("resolution=D", "countBack=1")
-MINUTE_MARKER = "resolution=1&"
 
 
 def parse_price_answers(responses: DataFrame) -> DataFrame:
@@ -51,9 +49,22 @@ def whole_number(text: Column) -> Column:
     return F.when(value == F.floor(value), value.try_cast("bigint"))
 
 
+def _parsed(elements: Column) -> Column:
+    """The elements' texts parsed as bars.
+
+    Exploding the result makes Spark parse each bar once; parsing behind the
+    explosion would be repeated for every column.
+    """
+    return F.transform(elements, lambda element: F.from_json(element, schemas.PRICE_BAR))
+
+
+def with_first_bar(answers: DataFrame) -> DataFrame:
+    """Parsed ``answers`` plus ``bar``, the first element of ``data``; null if there is none."""
+    return answers.withColumn("bar", F.explode_outer(_parsed(F.slice("payload.data", 1, 1))))
+
+
 def bar_fields(bar: Column) -> list[Column]:
-    """The typed columns of one element's text; null for one that is no object."""
-    bar = F.from_json(bar, schemas.PRICE_BAR)
+    """The typed columns of one parsed element; null for one that is no object."""
     return [
         *(bar.getField(price).try_cast("double").alias(price) for price in ("open", "high", "low", "close")),
         whole_number(bar.getField("volume")).alias("volume"),
@@ -76,7 +87,7 @@ def explode_bars(responses: DataFrame) -> DataFrame:
     exploded = parsed.select(
         "response_id",
         F.col("payload.ticker").alias("ticker"),
-        F.posexplode("payload.data").alias("position", "bar"),
+        F.posexplode(_parsed(F.col("payload.data"))).alias("position", "bar"),
     )
     return exploded.select(
         "response_id", F.col("position").cast("int"), "ticker", *bar_fields(F.col("bar"))
@@ -89,9 +100,8 @@ def first_bar(responses: DataFrame) -> DataFrame:
     The scheduled loaders store only the first bar, and an empty answer as a
     placeholder row.
     """
-    parsed = _has_data(parse_price_answers(responses))
-    first = F.get(F.col("payload.data"), 0)
-    return parsed.select("response_id", F.col("payload.ticker").alias("ticker"), *bar_fields(first))
+    parsed = with_first_bar(_has_data(parse_price_answers(responses)))
+    return parsed.select("response_id", F.col("payload.ticker").alias("ticker"), *bar_fields(F.col("bar")))
 
 
 def quarantine_payloads(responses: DataFrame) -> DataFrame:
@@ -179,9 +189,9 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 def localize_time(responses: DataFrame) -> DataFrame:
     """Each bar's ISO UTC ``tradingDate`` text and its UTC+7 wall-clock time."""
     parsed = _has_data(parse_price_answers(responses))
-    exploded = parsed.select("response_id", F.posexplode("payload.data").alias("position", "bar"))
-    trading_date = F.from_json("bar", schemas.PRICE_BAR).getField("tradingDate")
-    return exploded.select("response_id", F.col("position").cast("int"), trading_date.alias("trading_date")).withColumn(
+    exploded = parsed.select("response_id", F.posexplode(_parsed(F.col("payload.data"))).alias("position", "bar"))
+    trading_date = F.col("bar.tradingDate").alias("trading_date")
+    return exploded.select("response_id", F.col("position").cast("int"), trading_date).withColumn(
         "date", localize_utc_text(F.col("trading_date"))
     )
 
@@ -193,12 +203,12 @@ def is_backfill(url: Column) -> Column:
 
 def is_daily_load(url: Column) -> Column:
     """Whether a request url asks for one daily bar."""
-    return url.contains(DAILY_MARKERS[0]) & url.contains(DAILY_MARKERS[1])
+    return request_kind(url) == "daily"
 
 
 def is_minute_poll(url: Column) -> Column:
     """Whether a request url asks for one-minute bars."""
-    return url.contains(MINUTE_MARKER)
+    return request_kind(url) == "minute"
 
 
 def usable_answers(responses: DataFrame) -> DataFrame:

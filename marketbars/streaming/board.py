@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars import schemas
-from marketbars.sources.storage import table_append
+from marketbars.streaming.day_store import DayStore
 
 _VALUES = ["volume", "close", "high", "low", "open"]
 
@@ -23,14 +23,11 @@ def latest_day_minutes(bars: DataFrame) -> DataFrame:
     return schemas.as_bars(minutes.join(latest, "ticker").where(F.col("date").cast("date") == F.col("day")))
 
 
-def stream_board(bars: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the minutes that the board needs in ``store`` as bars stream in.
+def stream_board(bars: DataFrame, store: DayStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the minutes that the board needs in ``store`` as bars stream in."""
 
-    A batch that is replayed after a failure appends its rows again, which the board counts once.
-    """
-
-    def add(batch: DataFrame, _: int) -> None:
-        table_append(latest_day_minutes(batch), store)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(latest_day_minutes(batch), batch_id)
 
     return (
         bars.writeStream.foreachBatch(add)
@@ -40,6 +37,19 @@ def stream_board(bars: DataFrame, store: str, checkpoint: str, trigger: dict | N
     )
 
 
+def board_minutes(store: DayStore, members: DataFrame) -> DataFrame:
+    """The stored minutes from the newest day back to one at which every member has a bar.
+
+    The number of days read doubles until all members are found, so a look at
+    the board reads the last day as a rule, and all days only for a member
+    that has never traded.
+    """
+    wanted, days, read = members.select("ticker").distinct(), store.days(), 1
+    while read < len(days) and not wanted.join(store.bars(days[:read]), "ticker", "left_anti").isEmpty():
+        read *= 2
+    return store.bars(days[:read])
+
+
 def index_board(minutes: DataFrame, daily: DataFrame, members: DataFrame) -> DataFrame:
     """One row per index member: its latest day's open, high, low, last price and volume, and the change in percent.
 

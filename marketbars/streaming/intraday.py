@@ -4,17 +4,18 @@
   answer of a current index member gives its first bar, or a placeholder
   when the answer was empty, exactly as the poller stores them.
 * ``stream_dedup``: the intraday table -> its exact repeats removed as they
-  arrive, by comparing each batch with what is stored for its time span.
+  arrive, by comparing each batch with what is stored for its days.
 * ``stream_bars``: the intraday table -> 5-minute (or other) bars, each
   bucket emitted once, when the watermark passes its end.
 
 All sinks are Parquet folders with a checkpoint, so a restarted query
-resumes where it stopped and neither loses nor repeats output.  The first two
-are read with ``streaming.batches.read_batches``.
+resumes where it stopped and neither loses nor repeats output.  The first is
+read with ``streaming.batches.read_batches``, the second is a ``DayStore``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,15 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars import schemas
 from marketbars.operators.resample import normalize_interval, ohlcv_aggregates, resample_bars
 from marketbars.sources import directory, payloads
-from marketbars.streaming.batches import read_batches, write_batch
+from marketbars.streaming.batches import write_batch
+from marketbars.streaming.day_store import DayStore
 from marketbars.streaming.sources import event_time, wall_clock
 
 BAR_COLUMNS = list(schemas.BAR_COLUMNS)
 
+#: How long after the latest bar an older one may still come and be checked for repeats.
+DEDUP_DELAY = dt.timedelta(days=2)
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,9 +69,8 @@ def member_minute_bars(answers: DataFrame, members: DataFrame) -> DataFrame:
     members); a ``left_semi`` join keeps only their answers.
     """
     minute = answers.filter(payloads.is_minute_poll(F.col("url")))
-    usable = payloads.usable_answers(minute)
-    first = F.get(F.col("payload.data"), 0)
-    bars = usable.select(F.col("payload.ticker").alias("ticker"), *payloads.bar_fields(first))
+    usable = payloads.with_first_bar(payloads.usable_answers(minute))
+    bars = usable.select(F.col("payload.ticker").alias("ticker"), *payloads.bar_fields(F.col("bar")))
     current = members.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
     return bars.join(current, "ticker", "left_semi").select(*BAR_COLUMNS)
 
@@ -92,24 +96,35 @@ def stream_intraday(
     return _start_batches(answers, add, checkpoint, trigger)
 
 
-def new_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct dated ``bars`` that ``stored`` lacks.
-
-    Repeats collapse inside each task before the shuffle.  Only the time span
-    of ``bars`` is read from ``stored``.  A revision (same ticker and minute,
-    another close or volume) is a separate row.
-    """
+def split_late(bars: DataFrame, latest: dt.datetime | None, delay: dt.timedelta) -> tuple[DataFrame, DataFrame]:
+    """The distinct dated ``bars``: those in time, and those more than ``delay`` older than ``latest``."""
     distinct = schemas.as_bars(bars).where("date IS NOT NULL").distinct()
-    span = (F.col("date") >= distinct.agg(F.min("date")).scalar()) & (F.col("date") <= distinct.agg(F.max("date")).scalar())
-    return distinct.subtract(schemas.as_bars(stored).where(span))
+    if latest is None:
+        return distinct, distinct.limit(0)
+    oldest = F.lit((latest - delay).isoformat()).cast("timestamp_ntz")
+    return distinct.where(F.col("date") >= oldest), distinct.where(F.col("date") < oldest)
 
 
-def stream_dedup(bars: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append the bars of a stream to ``sink`` without exact repeats, however late they come."""
-    spark = bars.sparkSession
+def stream_dedup(
+    bars: DataFrame, store: DayStore, late: str, checkpoint: str, delay: dt.timedelta = DEDUP_DELAY, trigger: dict | None = None
+) -> StreamingQuery:
+    """Add the bars of a stream to ``store`` without exact repeats.
+
+    What has been seen is the store itself.  A batch is compared with the
+    days of its own bars, and bars that come more than ``delay`` after the
+    latest one of earlier batches go to ``late`` (read with ``read_batches``),
+    so days that lie further back are never read again.  Repeats within a
+    batch collapse inside each task before the shuffle.  A revision (same
+    ticker and minute, another close or volume) is a separate row.
+    """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_bars(batch, read_batches(spark, sink, schemas.BAR, before=batch_id)), sink, batch_id)
+        in_time, too_late = split_late(batch.persist(), store.latest(before=batch_id), delay)
+        days = [r.day for r in in_time.select(F.col("date").cast("date").alias("day")).distinct().collect()]
+        store.add(in_time.subtract(store.bars(days, before=batch_id)), batch_id)
+        if not too_late.isEmpty():
+            write_batch(too_late, late, batch_id)
+        batch.unpersist()
 
     return _start_batches(bars, add, checkpoint, trigger)
 
@@ -191,7 +206,7 @@ def _delay_seconds(delay: str) -> int:
 # Reference SQL (DuckDB) for the final contents of each stream's sink.
 INTRADAY_STREAM_SQL = f"""
 WITH minute AS (
-  SELECT * FROM {payloads.answers_with_data_sql("(SELECT * FROM bar_responses WHERE url LIKE '%resolution=1&%')")}
+  SELECT * FROM {payloads.answers_with_data_sql("(SELECT * FROM bar_responses WHERE regexp_matches(url, '[?&]resolution=1(&|#|$)'))")}
 )
 SELECT ticker, open, high, low, close, volume, date FROM ({payloads.first_bar_sql("minute")})
 WHERE ticker IN (SELECT ticker FROM ({directory.INDEX_REFRESH_SQL}))

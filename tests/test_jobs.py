@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import sys
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
@@ -16,8 +17,9 @@ from marketbars.operators import clean, resample
 from marketbars.sources import storage
 from marketbars.sources.tables import read_table
 from marketbars.streaming import daily as daily_stream
-from marketbars.streaming import intraday
+from marketbars.streaming import board, intraday
 from marketbars.streaming.batches import COMMITS, read_batches
+from marketbars.streaming.day_store import DayStore
 from marketbars.streaming.sources import read_stream
 from tests.conftest import data_dir
 from tests.support import assert_same_rows
@@ -80,10 +82,11 @@ def test_dedup_stream_keeps_revisions(spark, scratch):
     landing = f"{scratch}/bars"
     _write(spark.createDataFrame([bar, bar], schemas.BAR), landing)
     _write(spark.createDataFrame([bar, revision, ("AAA", None, None, None, None, None, None)], schemas.BAR), landing)
-    q = intraday.stream_dedup(read_stream(spark, landing, schemas.BAR, max_files=1), f"{scratch}/out",
+    store = DayStore(spark, f"{scratch}/out")
+    q = intraday.stream_dedup(read_stream(spark, landing, schemas.BAR, max_files=1), store, f"{scratch}/late",
                               f"{scratch}/cp", trigger={"availableNow": True})
     q.awaitTermination()
-    rows = read_batches(spark, f"{scratch}/out", schemas.BAR).collect()
+    rows = store.bars().collect()
     assert sorted(r.close for r in rows) == [10.5, 11.0]
     aside = intraday.stream_undated(read_stream(spark, landing, schemas.BAR), f"{scratch}/undated",
                                     f"{scratch}/cp_undated", trigger={"availableNow": True})
@@ -91,6 +94,55 @@ def test_dedup_stream_keeps_revisions(spark, scratch):
     assert spark.read.schema(schemas.BAR).parquet(f"{scratch}/undated").count() == 1
 
 
+def _spoil(folder):
+    """Replace the Parquet files under ``folder`` by text (made up for the test), so that reading them fails."""
+    for file in Path(folder).rglob("*.parquet"):
+        file.write_text("not parquet")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+def test_dedup_stream_reads_only_the_days_it_needs(spark, scratch):
+    at = lambda day, close: ("AAA", 10.0, 11.0, 9.0, close, 100, dt.datetime(2024, 12, day, 9, 0))
+    landing, store = f"{scratch}/bars", DayStore(spark, f"{scratch}/out")
+
+    def load(*bars):
+        _write(spark.createDataFrame(list(bars), schemas.BAR), landing)
+        stream = read_stream(spark, landing, schemas.BAR, max_files=1)
+        intraday.stream_dedup(stream, store, f"{scratch}/late", f"{scratch}/cp", dt.timedelta(days=4),
+                              {"availableNow": True}).awaitTermination()
+
+    load(*(at(day, 1.0) for day in (2, 3, 4, 5, 6)))
+    for day in (2, 3, 5):
+        _spoil(f"{scratch}/out/bars/day=2024-12-0{day}")
+    load(at(6, 1.0), at(4, 1.0), at(4, 2.0), at(9, 1.0))  # one old day among new ones, a repeat and a revision
+    assert sorted((r.date.day, r.close) for r in store.bars([dt.date(2024, 12, d) for d in (4, 6, 9)]).collect()) == [
+        (4, 1.0), (4, 2.0), (6, 1.0), (9, 1.0)]
+    load(at(2, 7.0), at(9, 1.0))  # the 2nd lies more than four days back: set aside without reading that day
+    assert [r.close for r in read_batches(spark, f"{scratch}/late", schemas.BAR).collect()] == [7.0]
+    load(at(9, 1.0))
+    assert len(store.bars([dt.date(2024, 12, 9)]).collect()) == 1
+
+
+def test_day_store_counts_a_replayed_batch_once(spark, scratch):
+    bars = spark.createDataFrame([("AAA", 1.0, 1.0, 1.0, 1.0, 1, dt.datetime(2024, 12, d, 9)) for d in (2, 3)], schemas.BAR)
+    store = DayStore(spark, scratch)
+    assert store.bars().collect() == [] and store.latest() is None
+    for _ in "ab":
+        store.add(bars, 0)
+    store.add(bars.limit(0), 1)
+    assert store.bars().count() == 2 and store.bars(before=0).count() == 0
+    assert store.days() == [dt.date(2024, 12, 3), dt.date(2024, 12, 2)] and store.latest().day == 3
+
+
+def test_board_reads_back_until_every_member_has_a_bar(spark, scratch):
+    store = DayStore(spark, scratch)
+    day = lambda ticker, d: (ticker, 1.0, 1.0, 1.0, float(d), 1, dt.datetime(2024, 12, d, 9))
+    store.add(spark.createDataFrame([day("AAA", d) for d in range(1, 10)] + [day("BBB", 8)], schemas.BAR), 0)
+    _spoil(f"{scratch}/bars/day=2024-12-01")
+    members = spark.createDataFrame([("AAA",), ("BBB",)], "ticker string")
+    assert {r.date.day for r in board.board_minutes(store, members).collect()} == {8, 9}
+
+
 def test_bars_stream_matches_batch_rollup(spark, scratch):
     bars = read_table(spark, data_dir("sf0.001"), "intraday_bars")
     landing = f"{scratch}/bars"

@@ -6,6 +6,7 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from marketbars import schemas
 from marketbars.plans import views
@@ -35,6 +36,30 @@ def test_text_after_the_json_spoils_a_body(spark):
     assert [r.page_id for r in directory.company_directory(pages).collect()] == [1]
 
 
+@pytest.mark.parametrize("tail", ["]", "] text", "] [1", ",0] text", ",{}", "}", " {}"])
+def test_only_one_json_value_counts(spark, tail):
+    body = '{"ticker":"A","data":[{"close":1,"tradingDate":"2024-12-02T02:00:00.000Z"}]}'
+    answers = _answers(spark, body, body + tail, f" {body}\n")
+    assert [r.response_id for r in payloads.explode_bars(answers).collect()] == [0, 2]
+    assert [r.response_id for r in payloads.first_bar(answers).collect()] == [0, 2]
+    assert [(r.response_id, r.reason) for r in payloads.quarantine_payloads(answers).collect()] == [(1, "malformed_json")]
+    members = spark.createDataFrame([(1, None, '[{"symbol":"A"}]' + tail)], schemas.INDEX_SNAPSHOT)
+    assert directory.index_members(members).collect() == []
+
+
+def test_each_bar_is_parsed_once(spark):
+    plan = payloads.explode_bars(_answers(spark, "{}"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(open") == 1
+
+
+def test_request_kinds_go_by_whole_parameters(spark):
+    urls = ["b?resolution=1", "b?ticker=A&resolution=1", "b?resolution=15&x=1", "b?resolution=D&countBack=12", "b?resolution=D&countBack=1"]
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select(
+        payloads.is_minute_poll(F.col("url")), payloads.is_daily_load(F.col("url"))
+    )
+    assert [tuple(r) for r in found.collect()] == [(True, False), (True, False), (False, False), (False, False), (False, True)]
+
+
 def test_membership_needs_an_array_of_objects(spark):
     bodies = ['[{"symbol":"A"}]', "[null]", '[{"symbol":"B"}] more', "[1]"]
     snapshots = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], schemas.INDEX_SNAPSHOT)
