@@ -8,9 +8,13 @@ documents that share a band are candidates.
 Documents with equal shingle sets are one class from the start, and only a
 class's smallest document takes part in what follows.  In every band bucket
 the members are first held against the bucket's smallest document.  Links are
-confirmed on the full shingle sets.  Members that this leaves in different
-components are then held against each other, so no candidate link between
-components is lost, and large groups of copies never expand into all pairs.
+confirmed on the full shingle sets.  Where this leaves several components, the
+members are held against better pivots: for each range of sizes the document
+with the fewest shingles of its own, which is closest to what the copies have
+in common.  Members of components that are still apart are held against each
+other if the shingles that others have, too, are enough for a link.  So no
+candidate link between components is lost, and large groups of copies do not
+expand into all pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm.components import connected_components
@@ -109,6 +113,36 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return with_both.select("u", "v", "text_u", "text_v").mapInArrow(lambda batches: _confirm(batches, percent), "u long, v long")
 
 
+def _emit_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = split_words(batch.column("text"), NOT_SPACE)
+        own = [shingles(words.hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
+        doc = np.repeat(np.arange(len(own)), [len(o) for o in own])
+        hashes = np.concatenate([np.empty(0, np.uint64), *own]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), pa.array(hashes)], names=["doc_id", "shingle"])
+
+
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """(doc_id, own): how many shingles of each document no other one of ``texts`` has."""
+    emitted = texts.mapInArrow(_emit_shingles, "doc_id long, shingle long")
+    held = emitted.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    alone = held.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own"))
+    return texts.select("doc_id").distinct().join(alone, "doc_id", "left").fillna(0, ["own"])
+
+
+def _loose(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their components, of buckets that hold several components."""
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
+    several = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return grouped.join(several.select("band"), "band", "left_semi")
+
+
+def _size_range(percent: int) -> Column:
+    """A number for documents of like size; those that can be linked are at most one apart."""
+    return F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)))
+
+
 def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -144,19 +178,27 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     links = store(_links(tried, texts, percent), "links")
     groups = connected_components(links)
 
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
-    )
-    several = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    loose = store(grouped.join(several.select("band"), "band", "left_semi"), "loose")
-    other = loose.select("band", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "component")))
+    # Buckets that still hold several components: hold them against better pivots, then against each other.
+    own = _own_shingles(texts.join(_loose(members, groups).select("doc_id").distinct(), "doc_id", "left_semi"))
+    judged = store(members.drop("pivot").join(own, "doc_id").withColumn("size", _size_range(percent)), "judged")
+    pivots = judged.groupBy("band", "size").agg(F.expr("min_by(doc_id, struct(own, doc_id))").alias("pivot"))
+    pivots = pivots.select(F.explode(F.array(*(F.col("size") + i for i in (-1, 0, 1)))).alias("size"), "band", "pivot")
+    more = judged.join(pivots, ["band", "size"]).where("doc_id <> pivot")
+    more = more.select(F.least("pivot", "doc_id").alias("u"), F.greatest("pivot", "doc_id").alias("v"))
+    more = store(more.distinct().join(tried, ["u", "v"], "left_anti"), "tried")
+    links = store(links.unionByName(_links(more, texts, percent)), "links")
+    groups = connected_components(links)
+
+    loose = store(_loose(judged, groups), "loose")
+    other = loose.select("band", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "own", "component")))
+    shared = "least(n_shingles - own, other_n_shingles - other_own)"
     across = (
         loose.join(other, "band")
         .where("component < other_component")
-        .where(f"100 * least(n_shingles, other_n_shingles) >= {percent} * greatest(n_shingles, other_n_shingles)")
+        .where(f"100 * {shared} >= {percent} * (n_shingles + other_n_shingles - {shared})")
         .select(F.least("doc_id", "other_doc_id").alias("u"), F.greatest("doc_id", "other_doc_id").alias("v"))
         .distinct()
-        .join(tried, ["u", "v"], "left_anti")
+        .join(tried.unionByName(more), ["u", "v"], "left_anti")
     )
     groups = connected_components(links.unionByName(_links(across, texts, percent)))
 
