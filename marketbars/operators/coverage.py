@@ -36,10 +36,10 @@ def volume_check(minute_bars: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def history_gaps(*batches: DataFrame) -> DataFrame:
+def history_gaps(*batches: DataFrame, trading_days: DataFrame | None = None) -> DataFrame:
     """Runs of trading days without a bar inside each ticker's history: ticker, first_day, last_day, n_days.
 
-    A trading day is one on which any ticker of the ``batches`` has a bar.
+    Trading days are those of ``trading_days`` (day) and all on which any ticker of the ``batches`` has a bar.
     Days are numbered in one task and looked up per ticker; both hold one row
     per calendar day at most, however many bars there are.
     """
@@ -49,7 +49,8 @@ def history_gaps(*batches: DataFrame) -> DataFrame:
         keys = days if keys is None else keys.unionByName(days)
     keys = keys.distinct()
     in_time = Window.orderBy("day")
-    calendar = keys.select("day").distinct().select(
+    open_days = keys.select("day") if trading_days is None else keys.select("day").unionByName(trading_days.select("day"))
+    calendar = open_days.distinct().select(
         "day",
         F.row_number().over(in_time).alias("number"),
         F.lag("day").over(in_time).alias("day_before"),
@@ -89,11 +90,11 @@ FROM m FULL JOIN d USING (ticker, day)
 """
 
 
-def history_gaps_sql(bars_sql: str) -> str:
-    """Reference SQL (DuckDB) for the gaps in the bars that ``bars_sql`` returns."""
+def history_gaps_sql(bars_sql: str, days_sql: str = "SELECT day FROM k") -> str:
+    """Reference SQL (DuckDB) for the gaps in the bars that ``bars_sql`` returns, on the trading days of ``days_sql``."""
     return f"""
 WITH k AS (SELECT DISTINCT ticker, CAST(date AS DATE) AS day FROM ({bars_sql}) WHERE ticker IS NOT NULL AND date IS NOT NULL),
-calendar AS (SELECT DISTINCT day FROM k),
+calendar AS (SELECT DISTINCT day FROM ({days_sql})),
 spans AS (SELECT ticker, min(day) AS first, max(day) AS last FROM k GROUP BY ticker),
 missing AS (
   SELECT s.ticker, c.day, (SELECT max(k.day) FROM k WHERE k.ticker = s.ticker AND k.day < c.day) AS since

@@ -63,6 +63,11 @@ def with_first_bar(answers: DataFrame) -> DataFrame:
     return answers.withColumn("bar", F.explode_outer(_parsed(F.slice("payload.data", 1, 1))))
 
 
+def with_every_bar(answers: DataFrame) -> DataFrame:
+    """Parsed ``answers`` with a row for each element of ``data``, as ``bar``."""
+    return answers.withColumn("bar", F.explode(_parsed(F.col("payload.data"))))
+
+
 def bar_fields(bar: Column) -> list[Column]:
     """The typed columns of one parsed element; null for one that is no object."""
     return [
