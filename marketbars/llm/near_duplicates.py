@@ -12,7 +12,8 @@ confirmed on the full shingle sets.  Where this leaves several components, the
 members are held against better pivots: for each range of sizes the document
 with the fewest shingles of its own, which is closest to what the copies have
 in common.  Members of components that are still apart are held against each
-other if the shingles that others have, too, are enough for a link.  So no
+other if the shingles that others have, too, are enough for a link.  Texts
+are only read for pairs whose sets cannot be told apart by a few bits.  So no
 candidate link between components is lost, and large groups of copies do not
 expand into all pairs.
 """
@@ -39,6 +40,8 @@ LINK_PERCENT = 80
 GROUP_PERCENT = 85
 #: 38 bands of 5 values: a pair with 80 percent in common shares no band once in 3.6 million.
 BANDS, BAND_VALUES = 38, 5
+#: Numbers of 64 bits in the mark of a shingle set.
+MARK_LONGS = 32
 #: Shingles hashed at once, for very long texts.
 BLOCK = 1 << 14
 
@@ -63,17 +66,33 @@ def min_max(values: np.ndarray) -> np.ndarray:
     return np.concatenate([low, high])
 
 
+def mark(values: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of shingles falls on each place.
+
+    Shingles that two sets share change the same bits in both, so the sets
+    differ in at least as many shingles as their marks in bits.
+    """
+    odd = np.bincount((values % np.uint64(64 * MARK_LONGS)).astype(np.int64), minlength=64 * MARK_LONGS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _can_link(a: str, b: str, percent: int) -> Column:
+    """False for two documents (structs of n_shingles and mark) whose marks differ too much for a link."""
+    bits = " + ".join(f"bit_count({a}.mark[{i}] ^ {b}.mark[{i}])" for i in range(MARK_LONGS))
+    return F.expr(f"({100 + percent}) * ({bits}) <= {100 - percent} * ({a}.n_shingles + {b}.n_shingles)")
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch.column("text"), NOT_SPACE)
         n = batch.num_rows
         sizes, sums, xors = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-        signature = np.zeros((n, BANDS * BAND_VALUES), np.uint32)
+        signature, marks = np.zeros((n, BANDS * BAND_VALUES), np.uint32), np.zeros((n, MARK_LONGS), np.int64)
         for i in range(n):
             own = shingles(words.hashes[words.first[i] : words.first[i + 1]])
             if len(own):
                 sizes[i], sums[i], xors[i] = len(own), own.sum(), np.bitwise_xor.reduce(mix(own))
-                signature[i] = min_max(own)
+                signature[i], marks[i] = min_max(own), mark(own)
         keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (n, 1))
         for values in np.moveaxis(signature.reshape(n, BANDS, BAND_VALUES), 2, 0):
             keys = mix(keys ^ values)
@@ -85,8 +104,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sums.view(np.int64)),
                 pa.array(xors.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * MARK_LONGS), pa.array(marks.ravel())),
             ],
-            names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands"],
+            names=["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "mark"],
         )
 
 
@@ -143,6 +163,14 @@ def _size_range(percent: int) -> Column:
     return F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)))
 
 
+def _possible(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) whose marks allow a link."""
+    sides = pairs
+    for end in "uv":
+        sides = sides.join(marked.select(F.col("doc_id").alias(end), F.col("set").alias(f"set_{end}")), end)
+    return sides.where(_can_link("set_u", "set_v", percent)).select("u", "v").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -158,11 +186,11 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = store(
-        docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>"), "signed"
+        docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, mark array<long>"), "signed"
     )
     same = ["n_shingles", "set_sum", "set_xor"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    placed = store(signed.drop("bands").join(classes, same, "left").select("doc_id", "n_shingles", "first"), "placed")
+    placed = store(signed.drop("bands", "mark").join(classes, same, "left").select("doc_id", "n_shingles", "first"), "placed")
 
     firsts = classes.select(F.col("first").alias("doc_id"))
     banded = (
@@ -175,7 +203,9 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     texts = store(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
     tried = store(members.where("doc_id <> pivot").select(F.col("pivot").alias("u"), F.col("doc_id").alias("v")).distinct(), "tried")
-    links = store(_links(tried, texts, percent), "links")
+    marked = signed.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    marked = store(marked.select("doc_id", F.struct("n_shingles", "mark").alias("set")).distinct(), "marked")
+    links = store(_links(_possible(tried, marked, percent), texts, percent), "links")
     groups = connected_components(links)
 
     # Buckets that still hold several components: hold them against better pivots, then against each other.
@@ -186,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     more = judged.join(pivots, ["band", "size"]).where("doc_id <> pivot")
     more = more.select(F.least("pivot", "doc_id").alias("u"), F.greatest("pivot", "doc_id").alias("v"))
     more = store(more.distinct().join(tried, ["u", "v"], "left_anti"), "tried")
-    links = store(links.unionByName(_links(more, texts, percent)), "links")
+    links = store(links.unionByName(_links(_possible(more, marked, percent), texts, percent)), "links")
     groups = connected_components(links)
 
     loose = store(_loose(judged, groups), "loose")
@@ -200,7 +230,7 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
         .distinct()
         .join(tried.unionByName(more), ["u", "v"], "left_anti")
     )
-    groups = connected_components(links.unionByName(_links(across, texts, percent)))
+    groups = connected_components(links.unionByName(_links(_possible(across, marked, percent), texts, percent)))
 
     found = placed.join(groups.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
