@@ -117,4 +117,5 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdicts of all documents."""
-    return judge_quality(read_table(spark, root, "documents"))
+    judged = judge_quality(read_table(spark, root, "documents"))
+    return judged.select(*(c for c in judged.columns if c != "n_lines"), "n_lines")

@@ -339,4 +339,5 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in all documents."""
-    return find_secrets(read_table(spark, root, "documents"))
+    found = find_secrets(read_table(spark, root, "documents"))
+    return found.select(*(c for c in found.columns if c != "n_field"), "n_field")
