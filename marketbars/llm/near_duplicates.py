@@ -12,8 +12,8 @@ confirmed on the full shingle sets.  Where this leaves several components, the
 members are held against better pivots: for each range of sizes the document
 with the fewest shingles of its own, which is closest to what the copies have
 in common.  Members of components that are still apart are held against each
-other if the shingles that others have, too, are enough for a link.  Texts
-are only read for pairs whose sets cannot be told apart by a few bits.  So no
+other if the shingles that others have, too, are enough for a link and a few
+bits cannot tell their sets apart.  Texts are only read for such pairs.  So no
 candidate link between components is lost, and large groups of copies do not
 expand into all pairs.
 """
@@ -40,8 +40,8 @@ LINK_PERCENT = 80
 GROUP_PERCENT = 85
 #: 38 bands of 5 values: a pair with 80 percent in common shares no band once in 3.6 million.
 BANDS, BAND_VALUES = 38, 5
-#: Numbers of 64 bits in the mark of a shingle set.
-MARK_LONGS = 32
+#: Numbers of 64 bits in the mark of a shingle set, and in its brief form.
+MARK_LONGS, BRIEF_LONGS = 32, 8
 #: Shingles hashed at once, for very long texts.
 BLOCK = 1 << 14
 
@@ -76,9 +76,9 @@ def mark(values: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _can_link(a: str, b: str, percent: int) -> Column:
+def _can_link(a: str, b: str, percent: int, longs: int = MARK_LONGS) -> Column:
     """False for two documents (structs of n_shingles and mark) whose marks differ too much for a link."""
-    bits = " + ".join(f"bit_count({a}.mark[{i}] ^ {b}.mark[{i}])" for i in range(MARK_LONGS))
+    bits = " + ".join(f"bit_count({a}.mark[{i}] ^ {b}.mark[{i}])" for i in range(longs))
     return F.expr(f"({100 + percent}) * ({bits}) <= {100 - percent} * ({a}.n_shingles + {b}.n_shingles)")
 
 
@@ -158,6 +158,19 @@ def _loose(members: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(several.select("band"), "band", "left_semi")
 
 
+def _brief(marked: DataFrame) -> DataFrame:
+    """The marks folded to 512 bits; bits of two sets still differ in no more places than their shingles."""
+    folded = (" ^ ".join(f"set.mark[{i}]" for i in range(place, MARK_LONGS, BRIEF_LONGS)) for place in range(BRIEF_LONGS))
+    return marked.select("doc_id", F.struct("set.n_shingles", F.expr(f"array({', '.join(folded)})").alias("mark")).alias("set"))
+
+
+def _linkable(members: DataFrame, percent: int) -> DataFrame:
+    """The members whose own shingles are few enough for a link with any size of set in their bucket."""
+    least = members.groupBy("band").agg(F.min("n_shingles").alias("least"))
+    shared = "(n_shingles - own)"
+    return members.join(least, "band").where(f"100 * {shared} >= {percent} * (greatest(least, {shared}) + own)").drop("least")
+
+
 def _size_range(percent: int) -> Column:
     """A number for documents of like size; those that can be linked are at most one apart."""
     return F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)))
@@ -219,13 +232,15 @@ def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     links = store(links.unionByName(_links(_possible(more, marked, percent), texts, percent)), "links")
     groups = connected_components(links)
 
-    loose = store(_loose(judged, groups), "loose")
-    other = loose.select("band", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n_shingles", "own", "component")))
+    loose = _linkable(_loose(judged, groups), percent).join(_brief(marked), "doc_id")
+    loose = store(loose.select("band", "doc_id", "n_shingles", "own", "component", "set"), "loose")
+    other = loose.select("band", *(F.col(c).alias(f"other_{c}") for c in loose.columns if c != "band"))
     shared = "least(n_shingles - own, other_n_shingles - other_own)"
     across = (
         loose.join(other, "band")
         .where("component < other_component")
         .where(f"100 * {shared} >= {percent} * (n_shingles + other_n_shingles - {shared})")
+        .where(_can_link("set", "other_set", percent, BRIEF_LONGS))
         .select(F.least("doc_id", "other_doc_id").alias("u"), F.greatest("doc_id", "other_doc_id").alias("v"))
         .distinct()
         .join(tried.unionByName(more), ["u", "v"], "left_anti")
