@@ -30,7 +30,7 @@ WINDOW_WORDS = 10
 #: Places that a word may be off in a proximity match.
 SLACK = 2
 #: Characters of benchmark text searched at a time.
-BLOCK_CHARS = 50_000_000
+BLOCK_CHARS = 1_000_000
 
 _INDEX = "batch long, doc_ids array<long>, n_words array<long>, terms array<int>, counts array<long>, places array<int>"
 

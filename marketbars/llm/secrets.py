@@ -67,8 +67,10 @@ def form(token: str) -> tuple:
     if token.isalpha():
         shape = "lower" if token.islower() else "title" if token.istitle() else "upper" if token.isupper() else "mixed"
     else:
-        shape = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"[0-9]+", "0", re.sub(r"[^\x00-\x7F]+", "x", token[:200]))))[:8]
-    return shape, min(len(token).bit_length(), 8), len(set(token[:200])) // 4
+        shape = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"[0-9]+", "0", re.sub(r"[^\x00-\x7F]+", "x", token))))
+        if len(shape) > 8:
+            shape = "".join(sorted(set(shape))) + f" {min(len(shape).bit_length(), 8)}"
+    return shape, min(len(token).bit_length(), 8), min(len(set(token)) // 4, 20)
 
 
 def own_slots(form: tuple) -> list[int]:
@@ -82,7 +84,9 @@ NEAR = (-3, -2, -1, 1)
 
 def word_of(token: str) -> str:
     """A token as its neighbours see it."""
-    word = token[:12].lower()
+    word = token.lower()
+    if len(word) > 64:
+        return hashlib.sha256(word.encode("utf-8", "replace")).hexdigest()
     return word if word.isalpha() else re.sub(r"[0-9]", "0", word)
 
 
@@ -119,20 +123,31 @@ def _password(rng: random.Random) -> str:
     return "".join(drawn)
 
 
+def _address(rng: random.Random, line: str) -> str:
+    """A made-up url or file path from a line's words, which is no secret."""
+    words = [t.lower() for t in TOKEN.findall(line) if t.isalpha() and len(t) < 20] or ["page"]
+    parts = [rng.choice([rng.choice(words), f"{rng.choice(words)}-{rng.choice(words)}", str(rng.randint(1, 99999))]) for _ in range(rng.randint(1, 5))]
+    host = rng.choice(["https://", "http://www.", "https://docs."]) + rng.choice(words) + rng.choice([".com", ".org", ".net", ".io"])
+    return rng.choice([host, "", "/usr", "src"]) + "/" + "/".join(parts) + rng.choice(["", "", ".html", ".py", ".txt", "/"])
+
+
 #: What stands around a password; short ones are told by it.
 _PASSWORD_FRAMES = ["pwd: {}", "pwd={}", "pass: {}", 'db_pass = "{}"', "password is {}", "passphrase: {}", "login: admin pw: {}", "passcode = '{}'"]
 _FRAMES = ['api_key = "{}"', "token: {}", "Authorization: Bearer {}", "export SECRET_KEY={}", "password={}", "client_secret: '{}'", "{}", "key {}"]
 
 
 def training_lines(texts: list[str], seed: int = 7) -> list[tuple[list[str], list[int], int]]:
-    """(tokens, tags, file weight) of corpus lines, half of them with a made-up secret put in."""
+    """(tokens, tags, file weight) of corpus lines: half with a made-up secret put in, a quarter with a url or path."""
     rng, out = random.Random(seed), []
     lines = [(line, file_slot(text)) for text in texts for line in text.split("\n") if line.strip()]
     rng.shuffle(lines)
     for n, (line, kind) in enumerate(lines[:TRAIN_LINES]):
         spans = [(a, b) for a, b, _ in pattern_spans(line, set(TOKEN.findall(line)))]
-        if n % 2:
-            at = rng.choice([0, *(m.end() for m in re.finditer(" ", line[:200])), min(len(line), 200)])
+        at = rng.choice([0, *(m.end() for m in re.finditer(" ", line[:200])), min(len(line), 200)])
+        if n % 4 == 0:
+            line = f"{line[:at]} {_address(rng, line)} {line[at:]}"
+            spans = [(a, b) for a, b, _ in pattern_spans(line, set(TOKEN.findall(line)))]
+        elif n % 2:
             short = rng.random() < 0.3
             secret, frame = (_password(rng), rng.choice(_PASSWORD_FRAMES)) if short else (_secret(rng), rng.choice(_FRAMES))
             start = at + frame.index("{}")
@@ -316,6 +331,17 @@ def _scan(batches: Iterator[pa.RecordBatch], *model: object) -> Iterator[pa.Reco
         )
 
 
+def _training_texts(docs: DataFrame) -> list[str]:
+    """At most TRAIN_DOCS distinct texts, chosen by hashes; only these go to the driver."""
+    keyed = docs.where("text <> ''").select(F.xxhash64("doc_id").alias("place"), F.xxhash64("text").alias("key"), "text")
+    chosen = keyed.select("place", "key").distinct().orderBy("place", "key").limit(TRAIN_DOCS).collect()
+    if not chosen:
+        return []
+    of_key = {row.key: row.place for row in reversed(chosen)}
+    texts = keyed.where(F.col("key").isin(list(of_key))).groupBy("key").agg(F.min("text").alias("text")).collect()
+    return [row.text for row in sorted(texts, key=lambda row: (of_key[row.key], row.key))]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in every row of ``docs`` (doc_id, text).
 
@@ -327,8 +353,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    some = docs.where("text <> ''").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(TRAIN_DOCS)
-    lines = training_lines([r.text for r in some.select("text").collect()])
+    lines = training_lines(_training_texts(docs))
     weights, moves = train(lines)
     words = sorted({word_of(t) for tokens, _, _ in lines for t in [*tokens, "\n"]})
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)

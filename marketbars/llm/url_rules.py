@@ -37,8 +37,8 @@ CRAWL_RULES = [
 _URL = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 _CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
-#: One rule in a digest file: its key, where its text starts and ends, and whether it blocks.
-ENTRY = np.dtype([("key", "<u8"), ("start", "<i8"), ("end", "<i8"), ("block", "?")])
+#: One rule beside its key in a digest file: where its text starts and ends, and whether it blocks.
+ENTRY = np.dtype([("start", "<i8"), ("end", "<i8"), ("block", "?")])
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -48,14 +48,15 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 
 def digest_file(rules: list[tuple[str, str]]) -> bytes:
-    """The file for (verdict, text) rules: their number, the sorted entries, the texts."""
+    """The file for (verdict, text) rules: their number, the sorted keys, the entries in that order, the texts."""
     texts = [text.encode() for _, text in rules]
     ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     entries = np.zeros(len(rules), ENTRY)
-    entries["key"] = [xxhash.xxh64_intdigest(t) for t in texts]
+    keys = np.array([xxhash.xxh64_intdigest(t) for t in texts], "<u8")
+    order = np.argsort(keys, kind="stable")
     entries["start"], entries["end"] = ends - [len(t) for t in texts], ends
     entries["block"] = [verdict == "block" for verdict, _ in rules]
-    return np.array([len(rules)], "<i8").tobytes() + np.sort(entries, order="key").tobytes() + b"".join(texts)
+    return np.array([len(rules)], "<i8").tobytes() + keys[order].tobytes() + entries[order].tobytes() + b"".join(texts)
 
 
 def look_up(path: str, texts: list[bytes]) -> np.ndarray:
@@ -64,10 +65,11 @@ def look_up(path: str, texts: list[bytes]) -> np.ndarray:
     out = np.zeros(len(texts), np.int8)
     if not size or not texts:
         return out
-    entries = np.memmap(path, ENTRY, "r", offset=8, shape=size)
-    stored = np.memmap(path, np.uint8, "r", offset=8 + size * ENTRY.itemsize)
+    sorted_keys = np.memmap(path, "<u8", "r", offset=8, shape=size)
+    entries = np.memmap(path, ENTRY, "r", offset=8 + 8 * size, shape=size)
+    stored = np.memmap(path, np.uint8, "r", offset=8 + size * (8 + ENTRY.itemsize))
     keys = np.array([xxhash.xxh64_intdigest(t) for t in texts], np.uint64)
-    first, last = np.searchsorted(entries["key"], keys), np.searchsorted(entries["key"], keys, "right")
+    first, last = np.searchsorted(sorted_keys, keys), np.searchsorted(sorted_keys, keys, "right")
     for i in np.flatnonzero(first < last):
         for entry in entries[first[i] : last[i]]:  # several if keys collide or a rule is repeated
             if stored[entry["start"] : entry["end"]].tobytes() == texts[i]:
