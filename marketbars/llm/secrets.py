@@ -133,7 +133,7 @@ def _address(rng: random.Random, line: str) -> str:
 
 #: What stands around a password; short ones are told by it.
 _PASSWORD_FRAMES = ["pwd: {}", "pwd={}", "pass: {}", 'db_pass = "{}"', "password is {}", "passphrase: {}", "login: admin pw: {}", "passcode = '{}'"]
-_FRAMES = ['api_key = "{}"', "token: {}", "Authorization: Bearer {}", "export SECRET_KEY={}", "password={}", "client_secret: '{}'", "{}", "key {}"]
+_FRAMES = ['api_key = "{}"', "token: {}", "Authorization: Bearer {}", "export SECRET_KEY={}", "password={}", "client_secret: '{}'", "key {}", *["{}"] * 4]
 
 
 def training_lines(texts: list[str], seed: int = 7) -> list[tuple[list[str], list[int], int]]:
