@@ -9,7 +9,9 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars import schemas
@@ -35,6 +37,18 @@ def normalize_interval(interval: str) -> str:
     raise ValueError(f"interval must be one of {INTERVALS} or {tuple(INTERVAL_ALIASES)}, not {interval!r}")
 
 
+def _earliest(field: Callable[[str], Column]) -> Column:
+    """The order in which bars are the first of their bucket; ``field`` gives a bar's columns."""
+    volume, price = field("volume"), field("open")
+    return F.struct(
+        field("date").alias("date"),
+        volume.isNull().alias("no_volume"),
+        volume.alias("volume"),
+        price.isNull().alias("no_open"),
+        price.alias("open"),
+    )
+
+
 def ohlcv_aggregates() -> list:
     """The roll-up of a group of bars into one bar.
 
@@ -44,15 +58,8 @@ def ohlcv_aggregates() -> list:
     volume or price never wins a tie.  High and low are the extremes of
     non-null values, volume the exact total.
     """
-    earliest = F.struct(
-        "date",
-        F.col("volume").isNull().alias("no_volume"),
-        "volume",
-        F.col("open").isNull().alias("no_open"),
-        "open",
-    )
     return [
-        F.min_by("open", earliest).alias("open"),
+        F.min_by("open", _earliest(F.col)).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", F.struct("date", "volume", "close")).alias("close"),
@@ -60,6 +67,19 @@ def ohlcv_aggregates() -> list:
     ]
 
 
+def ohlcv_of_bars(bars: Column) -> list[Column]:
+    """The same roll-up of an array of distinct bars."""
+    known = F.filter(bars["volume"], lambda volume: volume.isNotNull())
+    total = F.aggregate(known, F.lit(0).cast("bigint"), lambda total, volume: total + volume)
+    return [
+        F.array_min(F.transform(bars, lambda bar: _earliest(bar.getField)))["open"].alias("open"),
+        F.array_max(bars["high"]).alias("high"),
+        F.array_min(bars["low"]).alias("low"),
+        F.array_max(F.transform(bars, lambda bar: F.struct(bar["date"], bar["volume"], bar["close"].alias("close"))))["close"].alias("close"),
+        F.when(F.size(known) > 0, total).alias("volume"),
+    ]
+
+
 def resample_bars(bars: DataFrame, interval: str, distinct: bool = True) -> DataFrame:
     """Roll ``bars`` up to ``interval`` buckets per ticker.
 

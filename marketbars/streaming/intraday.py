@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars import schemas
-from marketbars.operators.resample import normalize_interval, ohlcv_aggregates, resample_bars
+from marketbars.operators.resample import normalize_interval, ohlcv_of_bars, resample_bars
 from marketbars.sources import directory, payloads
 from marketbars.streaming.batches import write_batch
 from marketbars.streaming.day_store import DayStore
@@ -143,11 +143,10 @@ def bars_stream(bars: DataFrame, interval: str = "5m", delay: str = "1 hour") ->
     """Minute bars rolled up to ``interval`` buckets as they stream in.
 
     Exact repeats count once and rows without ticker or date are dropped, as
-    in the batch roll-up.  Repeats are removed by a first streaming
-    aggregation keyed by the whole bar and its event time, which combines
-    copies inside each task before the shuffle (a bar stored thousands of
-    times costs one row per task); the roll-up is a second aggregation over
-    its output.  In append mode each bucket is emitted once, after the
+    in the batch roll-up.  The state holds one row per open bucket with the set
+    of its distinct bars, at most a few per minute; copies collapse inside each
+    task before the shuffle (a bar stored thousands of times costs one entry
+    per task).  In append mode each bucket is emitted once, after the
     watermark (latest event time minus ``delay``) passes its end.
     """
     timed = (
@@ -155,12 +154,13 @@ def bars_stream(bars: DataFrame, interval: str = "5m", delay: str = "1 hour") ->
         .withColumn("_event", event_time(F.col("date")))
         .withWatermark("_event", delay)
     )
-    distinct_bars = timed.groupBy(*BAR_COLUMNS, "_event").agg(F.count(F.lit(1)).alias("_copies"))
+    # Adding 0.0 turns -0.0 into 0.0, so that the two count as one value in a set, too.
+    prices = ((F.col(c) + F.lit(0.0)).alias(c) for c in ("open", "high", "low", "close"))
     length = _WINDOW_LENGTH[normalize_interval(interval)]
-    rolled = distinct_bars.groupBy("ticker", F.window("_event", length).alias("w")).agg(*ohlcv_aggregates())
-    return rolled.select(
-        "ticker", "open", "high", "low", "close", "volume", wall_clock(F.col("w.start")).alias("date")
+    buckets = timed.groupBy("ticker", F.window("_event", length).alias("w")).agg(
+        F.collect_set(F.struct(*prices, "volume", "date")).alias("bars")
     )
+    return buckets.select("ticker", *ohlcv_of_bars(F.col("bars")), wall_clock(F.col("w.start")).alias("date"))
 
 
 def stream_bars(

@@ -318,6 +318,21 @@ def test_backfill_ignores_a_run_that_stopped_half_way(spark, scratch):
     assert [(r.ticker, r.close) for r in backfill.read_backfilled(spark, tables).collect()] == [("DDD", 5.0)]
 
 
+def test_bars_stream_keeps_one_state_row_per_bucket(spark, scratch):
+    bar = lambda minute, price, volume: ("AAA", price, 9.0, -9.0, price, volume, dt.datetime(2024, 12, 2, 9, minute))
+    bars = [bar(0, 0.0, 5), bar(0, -0.0, 5), bar(0, 3.0, None), bar(1, 2.0, 7), bar(1, 2.0, 7), bar(4, 4.0, 1), bar(4, None, 2)]
+    late = ("AAA", 1.0, 1.0, 1.0, 1.0, 1, dt.datetime(2024, 12, 2, 12, 0))
+    rows = spark.createDataFrame([*bars, late], schemas.BAR)
+    _write(rows, f"{scratch}/bars")
+    q = intraday.stream_bars(read_stream(spark, f"{scratch}/bars", schemas.BAR), f"{scratch}/out", f"{scratch}/cp",
+                             trigger={"availableNow": True})
+    q.awaitTermination()
+    assert sum(state["numRowsUpdated"] for p in q.recentProgress for state in p["stateOperators"]) == 2
+    emitted = spark.read.schema(schemas.BAR).parquet(f"{scratch}/out").toPandas()
+    assert_same_rows(emitted, resample.resample_bars(rows.where("hour(date) = 9"), "5m").toPandas())
+    assert emitted.volume.tolist() == [15]
+
+
 def test_bars_stream_restart_repeats_nothing(spark, scratch):
     bars = read_table(spark, data_dir("sf0.001"), "intraday_bars")
     landing = f"{scratch}/bars"
