@@ -40,8 +40,8 @@ def history_gaps(*batches: DataFrame, trading_days: DataFrame | None = None) ->
     """Runs of trading days without a bar inside each ticker's history: ticker, first_day, last_day, n_days.
 
     Trading days are those of ``trading_days`` (day) and all on which any ticker of the ``batches`` has a bar.
-    Days are numbered in one task and looked up per ticker; both hold one row
-    per calendar day at most, however many bars there are.
+    Days are numbered in one task and sent to all others; there is one row per
+    calendar day at most, however many bars there are.
     """
     keys = None
     for batch in batches:
@@ -58,7 +58,7 @@ def history_gaps(*batches: DataFrame, trading_days: DataFrame | None = None) ->
     )
     earlier = F.lag(F.struct("number", "day_after")).over(Window.partitionBy("ticker").orderBy("day"))
     return (
-        keys.join(calendar, "day")
+        keys.join(F.broadcast(calendar), "day")
         .withColumn("earlier", earlier)
         .where("number > earlier.number + 1")
         .select(

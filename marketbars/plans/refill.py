@@ -35,14 +35,18 @@ def refill_history(
     Every raw answer is landed before it is parsed.  Requests whose answer
     gives no bars at all go to the quarantine with the reason.  Bars of other
     days, and days that the raw table holds by now, are left out.
+
+    The gaps behind the requests are searched once and each answer is parsed
+    once, as both are kept while the steps that follow read them.
     """
     spark = request_list.sparkSession
+    request_list = request_list.persist()
     landed = fetch_and_land(request_list, tables.landed, transport, rate)
-    judged = deciding_answers(request_list.select("ticker", "url", "first_day", "last_day"), landed)
+    judged = deciding_answers(request_list.select("ticker", "url", "first_day", "last_day"), landed).drop("body").persist()
     storage.append_new(judged.where("reason IS NOT NULL").select("ticker", "url", "reason"), tables.quarantine, ["url"])
 
     bars = payloads.with_every_bar(judged.where("reason IS NULL AND payload.ticker = ticker"))
-    bars = bars.select("ticker", "url", "first_day", "last_day", *payloads.bar_fields(F.col("bar")))
+    bars = bars.select("ticker", "url", "first_day", "last_day", "bar.*")
     day = F.col("date").cast("date")
     filling = bars.where(day.between(F.col("first_day"), F.col("last_day"))).select(*BAR_COLUMNS, "url").distinct()
     held = read_backfilled(spark, tables).select("ticker", F.col("date").cast("date").alias("day")).distinct()
@@ -50,6 +54,8 @@ def refill_history(
 
     run = f"{tables.raw}_refilled/{uuid.uuid4().hex}"
     new.write.parquet(run)
+    judged.unpersist()
+    request_list.unpersist()
     added = spark.read.schema(new.schema).parquet(run)
     bar_store.append_load(added, tables)
     return added

@@ -64,8 +64,12 @@ def with_first_bar(answers: DataFrame) -> DataFrame:
 
 
 def with_every_bar(answers: DataFrame) -> DataFrame:
-    """Parsed ``answers`` with a row for each element of ``data``, as ``bar``."""
-    return answers.withColumn("bar", F.explode(_parsed(F.col("payload.data"))))
+    """Parsed ``answers`` with a row for each element of ``data``, its typed columns as ``bar``.
+
+    They are typed before the explosion, so filters on them do not repeat the work.
+    """
+    typed = F.transform(_parsed(F.col("payload.data")), lambda bar: F.struct(*bar_fields(bar)))
+    return answers.withColumn("bar", F.explode(typed))
 
 
 def bar_fields(bar: Column) -> list[Column]:

@@ -50,3 +50,20 @@ def test_a_gap_is_filled_and_a_rerun_adds_nothing(spark):
     assert {r.reason for r in spark.read.parquet(tables.quarantine).collect()} == {"malformed_json"}
     left = refill.missing_days(tables, spark.createDataFrame([], schemas.BAR))
     assert sorted((g.ticker, g.n_days) for g in left.collect()) == [("AAA", 1), ("BAD", 12)]
+
+
+def test_the_request_list_is_built_once(spark):
+    tables = backfill_tables(tempfile.mkdtemp(prefix="marketbars-refill-"))
+    stored = [("AAA", 1.0, 1.0, 1.0, 1.0, 1, day) for day in (*DAYS[:4], *DAYS[16:])]
+    stored += [("ALL", 1.0, 1.0, 1.0, 1.0, 1, day) for day in DAYS]
+    bar_store.append_load(spark.createDataFrame(stored, schemas.BAR), tables)
+    gaps = refill.refill_request_list(read_backfilled(spark, tables), "http://prices.example/stock")
+    built = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(len(batch))
+            yield batch
+
+    assert refill.refill_history(gaps.mapInPandas(count, gaps.schema), tables, _Service(), rate=0).count() == 11
+    assert built.value == 1
