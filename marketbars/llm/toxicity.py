@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,17 +130,40 @@ def _telling_words(labelled: DataFrame, categories: Sequence[str]) -> np.ndarray
     return np.sort(np.array(sorted(found), np.int64).view(np.uint64))
 
 
-def _covering(used: np.ndarray, toxic: np.ndarray) -> list[int]:
-    """The words (columns of ``used``) that together tell most toxic documents from the others.
+@dataclass
+class Uses:
+    """Which of ``words`` telling words the rows use: one entry in each array for every word of a row."""
+
+    row: np.ndarray
+    word: np.ndarray
+    use: np.ndarray
+    rows: int
+    words: int
+
+    def of(self, chosen: Sequence[int]) -> np.ndarray:
+        """The use of the ``chosen`` words as a matrix (row, word)."""
+        place = np.full(self.words, -1)
+        place[chosen] = np.arange(len(chosen))
+        kept = place[self.word] >= 0
+        out = np.zeros((self.rows, len(chosen)))
+        out[self.row[kept], place[self.word[kept]]] = self.use[kept]
+        return out
+
+
+def _covering(used: Uses, toxic: np.ndarray) -> list[int]:
+    """The words that together tell most toxic documents from the others.
 
     Documents that chosen words already cover count less for the next choice,
     so one language's or topic's words do not crowd out another's.
     """
-    among, others = used[toxic].astype(np.float32), used[~toxic].sum(axis=0)
+    is_toxic = toxic[used.row]
+    among = np.zeros((np.count_nonzero(toxic), used.words), np.float32)
+    among[(np.cumsum(toxic) - 1)[used.row[is_toxic]], used.word[is_toxic]] = 1
+    others = np.bincount(used.word[~is_toxic], minlength=used.words)
     open_, chosen = np.ones(len(among), np.float32), []
-    while len(chosen) < min(WORDS_PER_CATEGORY, used.shape[1]):
+    while len(chosen) < min(WORDS_PER_CATEGORY, used.words):
         hits = open_ @ among
-        expected = (hits + others) * open_.sum() / (open_.sum() + len(used) - len(among))
+        expected = (hits + others) * open_.sum() / (open_.sum() + used.rows - len(among))
         strength = (hits - expected) / np.sqrt(expected + 1)
         strength[chosen] = 0
         best = int(strength.argmax())
@@ -152,15 +176,18 @@ def _covering(used: np.ndarray, toxic: np.ndarray) -> list[int]:
 
 def _features(batches: Iterator[pa.RecordBatch], telling: np.ndarray, categories: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        held = pa.array([row.tobytes() for row in _held(batch.column("text"), telling).astype(np.float16)], pa.binary())
+        held = _held(batch.column("text"), telling).astype(np.float16).astype(np.float32)
+        row, word = np.nonzero(held)
+        opens = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(opens, pa.array(values)) for values in (word.astype(np.int32), held[row, word])]
         columns = ["fold", *categories]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), held], names=[*columns, "held"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *lists], names=[*columns, "word", "use"])
 
 
 def train(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
     """Fit the chain on ``labelled`` (text, fold, one 0/1 int column for each category).
 
-    Only the use of telling words, folds and labels come to the driver, so callers bound
+    Only folds, labels and the telling words that each row uses come to the driver, so callers bound
     the number of rows.  Without rows, or without any toxic one, the chain
     finds nothing toxic.
     """
@@ -168,15 +195,17 @@ def train(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> Chain:
     telling = _telling_words(labelled, categories)
     columns = ", ".join(f"{c} int" for c in categories)
     rows = labelled.mapInArrow(
-        lambda b: _features(b, telling, categories), f"fold int, {columns}, held binary"
+        lambda b: _features(b, telling, categories), f"fold int, {columns}, word array<int>, use array<float>"
     )
     table = rows.toArrow()
     labels = np.column_stack([table.column(c).to_numpy() for c in categories]).reshape(-1, len(categories))
     if not labels.any():
         return Chain(tuple(categories), telling[:0], [np.append(-30.0, np.zeros(i)) for i in range(len(categories))])
-    holds = np.frombuffer(b"".join(table.column("held").to_pylist()), np.float16).reshape(table.num_rows, len(telling))
-    chosen = sorted({word for y in labels.T for word in _covering(holds > 0, y > 0)})
-    return Chain(tuple(categories), telling[chosen], fit_chain(holds[:, chosen].astype(float), labels, table.column("fold").to_numpy()))
+    lengths = pc.list_value_length(table.column("word")).to_numpy()
+    word, use = (pc.list_flatten(table.column(c)).to_numpy() for c in ("word", "use"))
+    used = Uses(np.repeat(np.arange(table.num_rows), lengths), word, use, table.num_rows, len(telling))
+    chosen = sorted({word for y in labels.T for word in _covering(used, y > 0)})
+    return Chain(tuple(categories), telling[chosen], fit_chain(used.of(chosen), labels, table.column("fold").to_numpy()))
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCS) -> DataFrame:

@@ -106,7 +106,7 @@ def test_dedup_stream_reads_only_the_days_it_needs(spark, scratch):
     landing, store = f"{scratch}/bars", DayStore(spark, f"{scratch}/out")
 
     def load(*bars):
-        _write(spark.createDataFrame(list(bars), schemas.BAR), landing)
+        _write(spark.createDataFrame(list(bars), schemas.BAR).coalesce(1), landing)
         stream = read_stream(spark, landing, schemas.BAR, max_files=1)
         intraday.stream_dedup(stream, store, f"{scratch}/late", f"{scratch}/cp", dt.timedelta(days=4),
                               {"availableNow": True}).awaitTermination()
