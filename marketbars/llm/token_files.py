@@ -11,23 +11,27 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from operator import add
+from operator import attrgetter
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.shared import store
-from marketbars.llm.worker import remembered, slices
+from marketbars.llm.worker import remembered, sized_slices
 from marketbars.session import work_dir
 from marketbars.sources.tables import read_table
 
 #: Appended to every document.
 END_ID = 1
-#: Encoded pieces that a Python worker remembers.
+#: Text encoded at once.
+TEXT_BYTES = 32 << 20
+#: Encoded words that a Python worker remembers before it starts anew.
 REMEMBERED = 500_000
 #: Signs that often stand right behind a word.
 PUNCTUATION = ".,!?;:*%$&#"
@@ -53,64 +57,61 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_str(tokenizer_json)
-        self.letters = Tokenizer.from_str(tokenizer_json)
-        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
-        vocabulary = self.whole.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.model = self.whole.model
+        self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.ids: dict[str, bytes] = {}
 
     def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        merge, number = self.model.tokenize, attrgetter("id")
         for i in range(0, len(words), 4096):
-            ids = np.array(self.letters.encode(" ".join(words[i : i + 4096]), add_special_tokens=False).ids, "<i4")
-            stops = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            raw = ids.tobytes()
-            yield from (raw[start:stop] for start, stop in zip([0, *stops], stops))
+            plain = self.whole.normalizer.normalize_str(" ".join(words[i : i + 4096]))
+            [(spelled, _)] = self.to_bytes.pre_tokenize_str(plain)
+            for word in spelled.split("Ġ"):  # how the vocabulary spells a space
+                yield array("i", map(number, merge(word))).tobytes()
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         words = [piece.rstrip(PUNCTUATION) for piece in pieces]
         words = [word if word.isalpha() else piece for word, piece in zip(words, pieces, strict=True)]
         behind = [piece[len(word) :] for word, piece in zip(words, pieces, strict=True)]
-        new = [part for part in set(words).union(behind) if part not in self.parts]
-        letters = [part for part in new if part.isalpha() and (part.isascii() or normalize("NFC", part).lower().isalpha())]
-        self.parts.update(zip(letters, self._encode_letters(letters), strict=True))
-        others = [part for part in new if part not in self.parts]
+        letters, others = [], []
+        if len(self.ids) > REMEMBERED:
+            self.ids = {}
+        ids = self.ids
+        for part in {*words, *behind}.difference(ids):
+            alone = part.isalpha() and (part.isascii() or normalize("NFC", part).lower().isalpha())
+            (letters if alone else others).append(part)
+        ids.update(zip(letters, self._encode_letters(letters), strict=True))
         for part, found in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(found.ids, "<i4").tobytes()
-        ids = self.parts.__getitem__
-        self.pieces.update(zip(pieces, map(add, map(ids, words), map(ids, behind)), strict=True))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of whole texts as little-endian 32-bit integers."""
-        if len(self.pieces) > REMEMBERED:
-            self.pieces, self.parts = {}, {"": b""}
-        split = []
-        for text in texts:
-            text = (text or "").replace("\n", " ")
-            if "<|" not in text:  # special tokens must keep their case; for all else it does not matter
-                text = text.encode().lower().decode()
-            split.append(text.split(" "))
-        self._learn([piece for piece in set().union(*split) if piece not in self.pieces])
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+            ids[part] = array("i", found.ids).tobytes()
+        return [ids[word] + ids[rest] if rest else ids[word] for word, rest in zip(words, behind, strict=True)]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole texts, each with the end id behind them."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # Special tokens must keep their case; for all else it does not matter.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        pieces = self._encode_pieces(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        ids = _lists(np.frombuffer(b"".join(pieces), np.int32), lengths).take(words.indices).flatten()
+        stops = np.cumsum(lengths[words.indices.to_numpy()])[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
+        return _lists(np.insert(ids.to_numpy(), stops, END_ID), np.diff(stops, prepend=0) + 1)
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists of these lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = remembered(("word encoder", tokenizer_json), lambda: WordEncoder(tokenizer_json))
-    end = np.array([END_ID], "<i4").tobytes()
-    for batch in slices(batches):
-        encoded = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
-        offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
-        ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), ids)], names=["doc_id", "ids"]
-        )
+    for batch in sized_slices(batches, "text", TEXT_BYTES):
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encoder.encode(batch.column("text"))], names=["doc_id", "ids"])
 
 
 def write_tokens(docs: DataFrame, tokenizer_json: str, path: str) -> None:
