@@ -29,8 +29,8 @@ from marketbars.sources.tables import read_table
 
 #: Appended to every document.
 END_ID = 1
-#: Text encoded at once.
-TEXT_BYTES = 32 << 20
+#: Text encoded at once; a worker takes many times this memory for its words and ids, and keeps some of it afterwards.
+TEXT_BYTES = 4 << 20
 #: Encoded words that a Python worker remembers before it starts anew.
 REMEMBERED = 500_000
 #: Signs that often stand right behind a word.
@@ -73,20 +73,25 @@ class WordEncoder:
                 yield array("i", map(number, merge(word))).tobytes()
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if len(self.ids) > REMEMBERED:
+            self.ids = {}
+        ids = self.ids
+        encoded = list(map(ids.get, pieces))
+        unseen = [i for i, found in enumerate(encoded) if found is None]
+        pieces = [pieces[i] for i in unseen]
         words = [piece.rstrip(PUNCTUATION) for piece in pieces]
         words = [word if word.isalpha() else piece for word, piece in zip(words, pieces, strict=True)]
         behind = [piece[len(word) :] for word, piece in zip(words, pieces, strict=True)]
         letters, others = [], []
-        if len(self.ids) > REMEMBERED:
-            self.ids = {}
-        ids = self.ids
         for part in {*words, *behind}.difference(ids):
             alone = part.isalpha() and (part.isascii() or normalize("NFC", part).lower().isalpha())
             (letters if alone else others).append(part)
         ids.update(zip(letters, self._encode_letters(letters), strict=True))
         for part, found in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False), strict=True):
             ids[part] = array("i", found.ids).tobytes()
-        return [ids[word] + ids[rest] if rest else ids[word] for word, rest in zip(words, behind, strict=True)]
+        for i, word, rest in zip(unseen, words, behind, strict=True):
+            encoded[i] = ids[word] + ids[rest] if rest else ids[word]
+        return encoded
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of whole texts, each with the end id behind them."""

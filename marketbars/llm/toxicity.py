@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.shared import store
 from marketbars.llm.words import LETTERS_DIGITS, split_words
-from marketbars.llm.worker import slices
+from marketbars.llm.worker import sized_slices, slices
 from marketbars.sources.tables import read_table
 
 #: The classifier is fitted on at most so many labelled documents.
@@ -28,6 +28,8 @@ TRAIN_DOCS = 20_000
 CANDIDATES, WORDS_PER_CATEGORY, MIN_DOCS = 800, 30, 5
 #: Bytes of the word stems looked at beside whole words (0), which catch inflected and compound insults.
 STEMS = (0, 5, 6, 7, 8)
+#: Text split into words at once; long texts hold many words, each of which takes memory for every stem.
+TEXT_BYTES = 1 << 20
 FOLDS = 5
 RIDGE = 1.0
 THRESHOLD = 0.6
@@ -102,7 +104,7 @@ def _held(column: pa.Array, telling: np.ndarray) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch], categories: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """For each word and stem of a batch: the documents that use it, in all and in each category."""
-    for batch in slices(batches):
+    for batch in sized_slices(slices(batches), "text", TEXT_BYTES):
         split = [split_words(batch.column("text"), LETTERS_DIGITS, stem_bytes=stem) for stem in STEMS]
         own = [np.unique(np.concatenate([w.hashes[w.first[i] : w.first[i + 1]] for w in split])) for i in range(batch.num_rows)]
         row = np.repeat(np.arange(len(own)), [len(o) for o in own])
@@ -175,7 +177,7 @@ def _covering(used: Uses, toxic: np.ndarray) -> list[int]:
 
 
 def _features(batches: Iterator[pa.RecordBatch], telling: np.ndarray, categories: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in sized_slices(slices(batches), "text", TEXT_BYTES):
         held = _held(batch.column("text"), telling).astype(np.float16).astype(np.float32)
         row, word = np.nonzero(held)
         opens = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32))
@@ -227,7 +229,7 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOC
 
 
 def _score(batches: Iterator[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in sized_slices(slices(batches), "text", TEXT_BYTES):
         scores = chain.predict(_held(batch.column("text"), chain.words))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, scores.T.copy())], names=["doc_id", *chain.categories])
 
